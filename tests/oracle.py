@@ -41,7 +41,7 @@ def _norm(value):
             value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        return tuple(_norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
     try:
