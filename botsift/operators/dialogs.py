@@ -247,3 +247,25 @@ def class_balance(documents: DataFrame, label: str = "is_bot") -> DataFrame:
         (F.sum("num_rows").over(everything)
          / (F.count(F.lit(1)).over(everything) * F.col("num_rows"))).cast("double").alias("weight"),
     )
+
+
+def transcript_turns(messages: DataFrame, width: int = CHUNK_MESSAGES) -> DataFrame:
+    """Adds ``turn``: the 1-based place of each message in its dialog when
+    ordered by ``message`` (NULL last), then ``pos``.
+
+    The rank is its range's offset plus its rank inside the range, where a
+    range is ``width`` consecutive message numbers of one dialog: ranges are
+    totalled first (few rows per dialog), so a very long dialog is ranked
+    by many tasks instead of one window partition.
+    """
+    from pyspark.sql import Window
+    last = F.lit(2 ** 62).cast("bigint")
+    bucket = F.when(F.col("message").isNull(), last).otherwise(F.floor(F.col("message") / F.lit(width)))
+    df = messages.withColumn("_range", bucket.cast("bigint"))
+    sizes = df.groupBy("dialog_id", "_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("dialog_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    inner = Window.partitionBy("dialog_id", "_range").orderBy(F.col("message").asc_nulls_last(), F.col("pos"))
+    ranked = df.join(offsets.select("dialog_id", "_range", "_offset"), ["dialog_id", "_range"]) \
+        .withColumn("turn", (F.col("_offset") + F.row_number().over(inner)).cast("bigint"))
+    return ranked.drop("_range", "_offset")

@@ -3,19 +3,19 @@
 _PARSED = r"""
 parsed AS (
   SELECT request_seq, received_at, j,
-         CASE WHEN j IS NULL THEN 'json'
-              WHEN json_type(j) <> 'OBJECT' THEN 'object'
-              WHEN coalesce(json_type(j -> 'text'), '') <> 'VARCHAR' THEN 'text'
+         CASE WHEN j IS NULL THEN 'body is not valid JSON'
+              WHEN json_type(j) <> 'OBJECT' THEN 'body is not a JSON object'
+              WHEN coalesce(json_type(j -> 'text'), '') <> 'VARCHAR' THEN 'text is missing or not a string'
               WHEN NOT (coalesce(json_type(j -> 'dialog_id'), '') = 'VARCHAR' AND regexp_full_match(
                 j ->> 'dialog_id', '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}'))
-                THEN 'dialog_id'
+                THEN 'dialog_id is not a version-4 UUID'
               WHEN NOT (coalesce(json_type(j -> 'id'), '') = 'VARCHAR' AND regexp_full_match(
                 j ->> 'id', '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}'))
-                THEN 'id'
+                THEN 'id is not a version-4 UUID'
               WHEN NOT coalesce(json_type(j -> 'participant_index') IN ('UBIGINT', 'BIGINT')
                         OR (json_type(j -> 'participant_index') = 'VARCHAR'
                             AND regexp_full_match(j ->> 'participant_index', '[+-]?[0-9]+')), false)
-                THEN 'participant_index'
+                THEN 'participant_index is not an integer'
          END AS error
   FROM (SELECT request_seq, received_at,
                CASE WHEN json_valid(body) THEN body::JSON END AS j FROM message_requests)),

@@ -11,7 +11,7 @@ from oracle import assert_same
 def test_validation_matches_reference_sql(spark, scale, request):
     base = request.getfixturevalue(scale)
     df = rq.validate_requests(read_table(spark, base, "message_requests"))
-    cols = ["request_seq", "valid", "text", "dialog_id", "id", "participant_index"]
+    cols = ["request_seq", "valid", "error", "text", "dialog_id", "id", "participant_index"]
     assert_same(df, sql.VALIDATED_REQUESTS_SQL, base, cols)
     assert df.filter("valid = (error IS NOT NULL)").count() == 0
 
