@@ -70,6 +70,7 @@ def analyze_dialogs(chat_messages: DataFrame, participant_labels: DataFrame,
                     more_than: int = 5) -> DataFrame:
     """The corpus report: distinct train messages -> labelled -> per-dialog
     features -> long dialogs -> one summary row."""
-    labelled = label_messages(distinct_messages(chat_messages, "train"), clean_labels(participant_labels))
+    msgs = distinct_messages(chat_messages, "train", ["dialog_id", "pos", "participant_index", "text"])
+    labelled = label_messages(msgs, clean_labels(participant_labels))
     features = dialog_features(labelled, pattern, null_text)
     return corpus_summary(filter_long_dialogs(features, more_than))

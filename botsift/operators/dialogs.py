@@ -28,17 +28,26 @@ VOTE_COLUMNS = ("num_estimates", "n_votes", "votes_count")
 AGREEMENT_COLUMNS = ("consent", "agreement", "consensus", "majority_share")
 
 
-def distinct_messages(chat_messages: DataFrame, split: str | None = None) -> DataFrame:
-    """Chat messages with repeated deliveries removed.
+# Columns the document and text jobs read from a message.
+TEXT_COLUMNS = ["dialog_id", "participant_index", "split", "pos", "text"]
 
-    Rows equal in ``(dialog_id, pos)`` are copies, so deduplicating on that
-    key equals a full-row ``distinct`` while hashing two short columns; the
-    key spreads a large dialog over all shuffle partitions.
+
+def distinct_messages(chat_messages: DataFrame, split: str | None = None,
+                      columns: list[str] | None = None) -> DataFrame:
+    """Chat messages with repeated deliveries removed (a hash ``distinct``
+    with a map-side partial phase).
+
+    Rows equal in ``(dialog_id, pos)`` are copies, so when ``columns`` keeps
+    those two the result has one row per message; passing only the columns
+    a job needs lets the scan read just those.  Every row of a very long
+    dialog has its own ``pos``, so the shuffle spreads it evenly.
     """
     df = chat_messages
     if split is not None:
         df = df.filter(F.col("split") == split)
-    return df.dropDuplicates(["dialog_id", "pos"])
+    if columns is not None:
+        df = df.select(*columns)
+    return df.distinct()
 
 
 def normalize_messages(chat_messages: DataFrame) -> DataFrame:
@@ -122,7 +131,7 @@ def label_messages(messages: DataFrame, labels: DataFrame) -> DataFrame:
 
 def labelled_training_messages(chat_messages: DataFrame, participant_labels: DataFrame) -> DataFrame:
     """Distinct train-split messages joined to participants with one label."""
-    return label_messages(distinct_messages(chat_messages, "train"),
+    return label_messages(distinct_messages(chat_messages, "train", ["dialog_id", "pos", "participant_index", "text"]),
                           clean_labels(participant_labels))
 
 
@@ -177,7 +186,7 @@ def label_coverage(chat_messages: DataFrame, participant_labels: DataFrame) -> D
     issue is ``no_label`` (messages, no label row), ``conflicting_label``
     (messages, two or more distinct label rows) or ``no_messages``.
     """
-    speakers = distinct_messages(chat_messages, "train").groupBy(*PARTICIPANT_KEY).agg(
+    speakers = distinct_messages(chat_messages, "train", [*PARTICIPANT_KEY, "pos"]).groupBy(*PARTICIPANT_KEY).agg(
         F.count(F.lit(1)).alias("num_messages"))
     label_cols = [c for c in participant_labels.columns]
     per_row = participant_labels.groupBy(*label_cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -227,7 +236,7 @@ def consensus_threshold_coverage(labelled_participants: DataFrame,
 
 def labelled_speakers(chat_messages: DataFrame, participant_labels: DataFrame) -> DataFrame:
     """Clean label rows of train participants with at least one message."""
-    speakers = distinct_messages(chat_messages, "train").select(*PARTICIPANT_KEY).distinct()
+    speakers = distinct_messages(chat_messages, "train", PARTICIPANT_KEY)
     return clean_labels(participant_labels).join(speakers, PARTICIPANT_KEY, "left_semi")
 
 

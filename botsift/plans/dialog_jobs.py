@@ -43,21 +43,22 @@ def dialog_feature_table(spark: SparkSession, base_dir: str, pattern: str = anal
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Participant documents of all splits."""
-    return dialogs.participant_documents(dialogs.distinct_messages(read_table(spark, base_dir, "chat_messages")))
+    return dialogs.participant_documents(dialogs.distinct_messages(read_table(spark, base_dir, "chat_messages"),
+                                                                   columns=dialogs.TEXT_COLUMNS))
 
 
 def labelled_documents(spark: SparkSession, base_dir: str, num_estimates: int = 1,
                        consent_threshold: float = 0.8) -> DataFrame:
     """Train documents of participants whose labels pass the agreement filter."""
     chat = read_table(spark, base_dir, "chat_messages")
-    docs = dialogs.participant_documents(dialogs.distinct_messages(chat, "train"))
+    docs = dialogs.participant_documents(dialogs.distinct_messages(chat, "train", dialogs.TEXT_COLUMNS))
     return dialogs.training_documents(docs, agreed_labels(spark, base_dir, num_estimates, consent_threshold))
 
 
 def test_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every test index row with its participant's document ("" if silent)."""
     chat = read_table(spark, base_dir, "chat_messages")
-    docs = dialogs.participant_documents(dialogs.distinct_messages(chat, "test"))
+    docs = dialogs.participant_documents(dialogs.distinct_messages(chat, "test", dialogs.TEXT_COLUMNS))
     return dialogs.scoring_documents(read_table(spark, base_dir, "test_index"), docs)
 
 

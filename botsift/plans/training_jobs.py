@@ -47,7 +47,7 @@ def prepare_training_table(spark: SparkSession, base_dir: str) -> TrainingTable:
     chat = read_table(spark, base_dir, "chat_messages")
     labels = dialogs.labelled_speakers(chat, read_table(spark, base_dir, "participant_labels"))
     labels = models.cut_lineage(labels)
-    terms = text.message_term_counts(dialogs.distinct_messages(chat, "train"))
+    terms = text.message_term_counts(dialogs.distinct_messages(chat, "train", dialogs.TEXT_COLUMNS))
     terms = models.cut_lineage(terms.join(labels.select(*PARTICIPANT_KEY), PARTICIPANT_KEY, "left_semi"))
     return TrainingTable(terms, labels)
 
@@ -207,7 +207,7 @@ def experiment_full_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def test_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     chat = read_table(spark, base_dir, "chat_messages")
-    return text.message_term_counts(dialogs.distinct_messages(chat, "test"))
+    return text.message_term_counts(dialogs.distinct_messages(chat, "test", dialogs.TEXT_COLUMNS))
 
 
 def score_index(model: models.BotModel, test_index: DataFrame, terms: DataFrame) -> DataFrame:
@@ -272,7 +272,7 @@ def score_participants(spark: SparkSession, base_dir: str, model: models.BotMode
     """Every participant document's bot probability and thresholded label."""
     model = model or fit_default_model(spark, base_dir)
     chat = read_table(spark, base_dir, "chat_messages")
-    msgs = dialogs.distinct_messages(chat)
+    msgs = dialogs.distinct_messages(chat, columns=dialogs.TEXT_COLUMNS)
     keys = msgs.groupBy(*PARTICIPANT_KEY).agg(F.max("split").alias("split"))
     scores = model.score_messages(keys.select(*PARTICIPANT_KEY), msgs)
     return keys.join(scores, PARTICIPANT_KEY).select(
@@ -296,7 +296,7 @@ def score_test_index(spark: SparkSession, base_dir: str, model_dir: str | None =
 def text_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """(dialog_id, participant_index, term, count) of every participant document."""
     chat = read_table(spark, base_dir, "chat_messages")
-    return text.message_term_counts(dialogs.distinct_messages(chat))
+    return text.message_term_counts(dialogs.distinct_messages(chat, columns=dialogs.TEXT_COLUMNS))
 
 
 def _default_vocabulary(spark: SparkSession, base_dir: str):
@@ -322,6 +322,6 @@ def split_training_documents(spark: SparkSession, base_dir: str, seed: int = 42)
     """Default training documents with their exact stratified split."""
     docs = dialogs.training_documents(
         dialogs.participant_documents(dialogs.distinct_messages(read_table(spark, base_dir, "chat_messages"),
-                                                                "train")),
+                                                                "train", dialogs.TEXT_COLUMNS)),
         dialogs.consensus_filter(dialogs.clean_labels(read_table(spark, base_dir, "participant_labels"))))
     return split.stratified_split(docs.select(*PARTICIPANT_KEY, "is_bot"), PARTICIPANT_KEY, "is_bot", seed)

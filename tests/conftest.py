@@ -8,7 +8,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from botsift.session import build_session  # noqa: E402
 
 
 def data_dir(scale: str) -> str:
@@ -18,6 +17,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from botsift.session import build_session
     session = build_session("local[4]", app_name="botsift-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
