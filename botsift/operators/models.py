@@ -19,6 +19,7 @@ Features come from the long-form TF-IDF of ``botsift.operators.text``.
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,9 @@ MODEL_KINDS = ("logreg", "svc")
 DEFAULT_C = 1.0
 KERNEL_COMPONENTS = 256
 MAX_ITER = 1000
-# Stop when |grad|^2 <= GTOL * objective (relative objective gap about as small).
-GTOL = 1e-10
+# Stop when |grad|^2 <= GTOL * objective; with the unit L2 penalty this bounds
+# the relative objective gap by about GTOL / 2.
+GTOL = 1e-9
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -182,40 +184,72 @@ def _fit_balanced(rows: DataFrame, weights: dict[int, float], n_features: int, c
     return fit_logistic(data, n_features, c=c, max_iter=max_iter, gtol=gtol)
 
 
-def fit_bot_model(doc_terms: DataFrame, labels: DataFrame, kind: str = "logreg", c: float = DEFAULT_C,
-                  min_df: int = tx.DEFAULT_MIN_DF, max_features: int = tx.DEFAULT_MAX_FEATURES,
-                  seed: int = 42, components: int = KERNEL_COMPONENTS, key=PARTICIPANT_KEY,
-                  max_iter: int = MAX_ITER, gtol: float = GTOL) -> BotModel:
-    """Fit vocabulary, idf and a class-balanced classifier.
-
-    ``labels`` has one row per training document (key + is_bot);
-    ``doc_terms`` holds (key, term, count) rows, at least for those documents.
-    """
-    if kind not in MODEL_KINDS:
-        raise ValueError(f"unknown model class {kind!r}; expected one of {MODEL_KINDS}")
+@dataclass
+class TrainingFeatures:
+    """Vocabulary and classifier input of one training set, shared by every
+    classifier fitted on it."""
+    vocabulary: DataFrame
+    n_features: int
+    labels: DataFrame
+    train_terms: DataFrame
+    num_docs: int
+    weights: dict
+    params: dict
+    key: list
+
+
+def fit_features(doc_terms: DataFrame, labels: DataFrame, min_df: int = tx.DEFAULT_MIN_DF,
+                 max_features: int = tx.DEFAULT_MAX_FEATURES, key=PARTICIPANT_KEY) -> TrainingFeatures:
+    """Fit the vocabulary and idf of a training set (one row per document in
+    ``labels``: key + is_bot; ``doc_terms``: (key, term, count))."""
     labels = cut_lineage(labels.select(*key, F.col("is_bot").cast("bigint").alias("is_bot")))
     num_docs = labels.count()
     if num_docs == 0:
         raise ValueError("empty training set")
-    train_terms = doc_terms.join(labels.select(*key), key, "left_semi")
+    train_terms = cut_lineage(doc_terms.join(labels.select(*key), key, "left_semi"))
     vocabulary = cut_lineage(tx.fit_vocabulary(train_terms, num_docs, min_df, max_features))
-    n_features = vocabulary.count()
-    weights = balanced_weights(labels)
-    params = {"C": c, "min_df": min_df, "max_features": max_features, "class_weight": "balanced"}
-    model = BotModel(vocabulary, kind, np.zeros(0), 0.0, n_features, None, params)
+    params = {"min_df": min_df, "max_features": max_features, "class_weight": "balanced"}
+    return TrainingFeatures(vocabulary, vocabulary.count(), labels, train_terms, num_docs,
+                            balanced_weights(labels), params, list(key))
+
+
+def fit_classifier(features: TrainingFeatures, kind: str = "logreg", c: float = DEFAULT_C, seed: int = 42,
+                   components: int = KERNEL_COMPONENTS, max_iter: int = MAX_ITER, gtol: float = GTOL) -> BotModel:
+    """Fit a class-balanced classifier over fitted training features."""
+    if kind not in MODEL_KINDS:
+        raise ValueError(f"unknown model class {kind!r}; expected one of {MODEL_KINDS}")
+    key, n_features = features.key, features.n_features
+    params = dict(features.params, C=c)
+    model = BotModel(features.vocabulary, kind, np.zeros(0), 0.0, n_features, None, params)
     if kind == "svc":
-        tfidf = tx.tfidf_long(train_terms, vocabulary, key, max_features)
+        tfidf = tx.tfidf_long(features.train_terms, features.vocabulary, key, params["max_features"])
         sums = tfidf.agg(F.sum("weight").alias("s1"), F.sum(F.col("weight") * F.col("weight")).alias("s2")) \
                     .collect()[0]
-        cells = float(num_docs) * max(n_features, 1)
+        cells = float(features.num_docs) * max(n_features, 1)
         s1, s2 = float(sums["s1"] or 0.0), float(sums["s2"] or 0.0)
         variance = s2 / cells - (s1 / cells) ** 2
         gamma = 1.0 / (max(n_features, 1) * variance) if variance > 0 else 1.0
         model.kernel = {"seed": seed, "components": components, "gamma": gamma}
         params.update({"kernel": "rbf", "gamma": gamma, "components": components})
-    rows = cut_lineage(model.feature_rows(labels, train_terms, key).select("indices", "values", "is_bot"))
+    rows = cut_lineage(model.feature_rows(features.labels, features.train_terms, key)
+                       .select("indices", "values", "is_bot"))
     dim = n_features if kind == "logreg" else components
-    coef, intercept, info = _fit_balanced(rows, weights, dim, c, max_iter, gtol)
+    coef, intercept, info = _fit_balanced(rows, features.weights, dim, c, max_iter, gtol)
     model.coef, model.intercept = coef, intercept
     params.update({"iterations": int(info["iterations"]), "objective": float(info["objective"])})
     return model
+
+
+def fit_bot_model(doc_terms: DataFrame, labels: DataFrame, kind: str = "logreg", c: float = DEFAULT_C,
+                  min_df: int = tx.DEFAULT_MIN_DF, max_features: int = tx.DEFAULT_MAX_FEATURES,
+                  seed: int = 42, components: int = KERNEL_COMPONENTS, key=PARTICIPANT_KEY,
+                  max_iter: int = MAX_ITER, gtol: float = GTOL) -> BotModel:
+    """Fit vocabulary, idf and a class-balanced classifier.
+
+    ``labels`` has one row per training document (key + is_bot);
+    ``doc_terms`` holds (key, term, count) rows, at least for those documents.
+    """
+    if kind not in MODEL_KINDS:
+        raise ValueError(f"unknown model class {kind!r}; expected one of {MODEL_KINDS}")
+    features = fit_features(doc_terms, labels, min_df, max_features, key)
+    return fit_classifier(features, kind, c, seed, components, max_iter, gtol)

@@ -62,16 +62,7 @@ def run_name(model_class: str, num_estimates: int, consent_threshold: float) ->
     return f"{model_class}-ne{num_estimates}-ct{consent_threshold:.1f}"
 
 
-def fit_and_evaluate(table: TrainingTable, labels: DataFrame, model_class: str = "logreg",
-                     seed: int = 42):
-    """Split, fit on the train part, evaluate both parts.
-
-    Returns ``(model, split_rows, metrics)`` with metrics keyed
-    ``train_*`` / ``val_*``.
-    """
-    parts = models.cut_lineage(split.stratified_split(labels, PARTICIPANT_KEY, "is_bot", seed))
-    model = models.fit_bot_model(table.doc_terms, parts.filter(F.col("split") == "train"), model_class,
-                                 seed=seed)
+def _evaluate(model: models.BotModel, table: TrainingTable, parts: DataFrame) -> dict:
     scored = model.score_terms(parts, table.doc_terms).join(parts, PARTICIPANT_KEY)
     evaluated = metrics.evaluate(scored, by="split", label="is_bot", prob="is_bot_probability")
     result = {}
@@ -80,7 +71,32 @@ def fit_and_evaluate(table: TrainingTable, labels: DataFrame, model_class: str =
             result[f"{row['split']}_{name}"] = row[name]
     for part in ("train", "val"):
         result.setdefault(f"{part}_num_dialogs", 0)
-    return model, parts, result
+    return result
+
+
+def fit_and_evaluate_classes(table: TrainingTable, labels: DataFrame, classes=("logreg",), seed: int = 42):
+    """Split once, fit the vocabulary on the train part once, then fit and
+    evaluate each classifier on those shared features.
+
+    Returns ``{class: (model, metrics)}`` with metrics keyed ``train_*`` /
+    ``val_*``.
+    """
+    parts = models.cut_lineage(split.stratified_split(labels, PARTICIPANT_KEY, "is_bot", seed))
+    features = models.fit_features(table.doc_terms, parts.filter(F.col("split") == "train"))
+    out = {}
+    for kind in classes:
+        model = models.fit_classifier(features, kind, seed=seed)
+        out[kind] = (model, _evaluate(model, table, parts))
+    return out
+
+
+def fit_and_evaluate(table: TrainingTable, labels: DataFrame, model_class: str = "logreg",
+                     seed: int = 42):
+    """Split, fit on the train part, evaluate both parts.
+
+    Returns ``(model, metrics)`` with metrics keyed ``train_*`` / ``val_*``.
+    """
+    return fit_and_evaluate_classes(table, labels, (model_class,), seed)[model_class]
 
 
 def _run_params(num_estimates: int, consent_threshold: float, model_class: str) -> dict:
@@ -95,31 +111,46 @@ def _run_params(num_estimates: int, consent_threshold: float, model_class: str)
     return params
 
 
-def train_run(table: TrainingTable, num_estimates: int, consent_threshold: float, model_class: str,
-              seed: int = 42) -> dict:
-    """Filter, split, fit and evaluate one setting; nothing is recorded.
+def _new_row(num_estimates: int, consent_threshold: float, model_class: str) -> dict:
+    return {"run_name": run_name(model_class, num_estimates, consent_threshold), "model_class": model_class,
+            "num_estimates": num_estimates, "consent_threshold": float(consent_threshold),
+            "status": "FAILED", "metrics": {}, "model": None, "start": tracking.utc_now(),
+            "params": _run_params(num_estimates, consent_threshold, model_class)}
+
 
-    Returns the result row plus the fitted model (None when the run failed:
+def train_setting(table: TrainingTable, num_estimates: int, consent_threshold: float, classes,
+                  seed: int = 42) -> list[dict]:
+    """Runs of every class in ``classes`` for one (votes, agreement)
+    setting, sharing the split and vocabulary; nothing is recorded.
+
+    Each row holds its result and fitted model (None when the run failed:
     empty training set, unknown class or a failed fit).
     """
-    start = tracking.utc_now()
-    row = {"run_name": run_name(model_class, num_estimates, consent_threshold), "model_class": model_class,
-           "num_estimates": num_estimates, "consent_threshold": float(consent_threshold),
-           "status": "FAILED", "metrics": {}, "model": None, "start": start,
-           "params": _run_params(num_estimates, consent_threshold, model_class)}
+    rows = {c: _new_row(num_estimates, consent_threshold, c) for c in classes}
+    known = [c for c in classes if c in models.MODEL_KINDS]
+    for c in classes:
+        if c not in known:
+            log.warning("run %s failed: unknown model class", rows[c]["run_name"])
     try:
-        if model_class not in models.MODEL_KINDS:
-            raise ValueError(f"unknown model class {model_class!r}")
         labels = training_labels(table, num_estimates, consent_threshold, missing_votes="one")
-        if labels.limit(1).count() == 0:
+        if known and labels.limit(1).count() == 0:
             raise ValueError("empty training set")
-        model, _, result = fit_and_evaluate(table, labels, model_class, seed)
-        row.update(result)
-        row.update({"status": "FINISHED", "metrics": result, "model": model})
+        if known:
+            for kind, (model, result) in fit_and_evaluate_classes(table, labels, known, seed).items():
+                rows[kind].update(result)
+                rows[kind].update({"status": "FINISHED", "metrics": result, "model": model})
     except Exception as exc:
-        log.warning("run %s failed: %s", row["run_name"], exc)
-    row["end"] = tracking.utc_now()
-    return row
+        log.warning("setting ne%s-ct%s failed: %s", num_estimates, consent_threshold, exc)
+    end = tracking.utc_now()
+    for row in rows.values():
+        row["end"] = end
+    return [rows[c] for c in classes]
+
+
+def train_run(table: TrainingTable, num_estimates: int, consent_threshold: float, model_class: str,
+              seed: int = 42) -> dict:
+    """Filter, split, fit and evaluate one setting and class; nothing is recorded."""
+    return train_setting(table, num_estimates, consent_threshold, [model_class], seed)[0]
 
 
 def record_runs(spark: SparkSession, rows: list[dict], base_dir: str | None, experiment: str = EXPERIMENT,
@@ -195,8 +226,14 @@ def experiment_sweep(spark: SparkSession, base_dir: str, limit: int | None = 10,
     """
     table = prepare_training_table(spark, base_dir)
     settings = sweep_settings(limit)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_runs, len(settings)))) as pool:
-        rows = list(pool.map(lambda s: train_run(table, *s), settings))
+    groups: dict[tuple, list[str]] = {}
+    for n, t, c in settings:
+        groups.setdefault((n, t), []).append(c)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_runs, len(groups)))) as pool:
+        done = list(pool.map(lambda item: train_setting(table, item[0][0], item[0][1], item[1]),
+                             groups.items()))
+    by_name = {row["run_name"]: row for rows in done for row in rows}
+    rows = [by_name[run_name(c, n, t)] for n, t, c in settings]
     record_runs(spark, rows, base_dir)
     return _run_rows(spark, rows, with_status=True)
 
@@ -229,7 +266,7 @@ def fit_and_submit(spark: SparkSession, base_dir: str, output_dir: str | None =
     start = tracking.utc_now()
     table = prepare_training_table(spark, base_dir)
     labels = models.cut_lineage(training_labels(table, 1, 0.8, missing_votes="pass"))
-    _, _, result = fit_and_evaluate(table, labels, "logreg")
+    _, result = fit_and_evaluate(table, labels, "logreg")
     model = models.fit_bot_model(table.doc_terms, labels, "logreg")
     params = {"num_estimates": 1, "consent_threshold": 0.8, "model_type": "logreg",
               "model_params.C": models.DEFAULT_C, "model_params.class_weight": "balanced"}
@@ -275,9 +312,8 @@ def score_participants(spark: SparkSession, base_dir: str, model: models.BotMode
     msgs = dialogs.distinct_messages(chat, columns=dialogs.TEXT_COLUMNS)
     keys = msgs.groupBy(*PARTICIPANT_KEY).agg(F.max("split").alias("split"))
     scores = model.score_messages(keys.select(*PARTICIPANT_KEY), msgs)
-    return keys.join(scores, PARTICIPANT_KEY).select(
-        *PARTICIPANT_KEY, "split", "is_bot_probability",
-        (F.col("is_bot_probability") >= 0.5).cast("bigint").alias("is_bot_pred"))
+    scored = keys.join(scores, PARTICIPANT_KEY).select(*PARTICIPANT_KEY, "split", "is_bot_probability")
+    return metrics.apply_threshold(scored)
 
 
 def score_test_index(spark: SparkSession, base_dir: str, model_dir: str | None = None,
