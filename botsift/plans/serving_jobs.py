@@ -113,3 +113,8 @@ def transcript_scores(spark: SparkSession, base_dir: str, appended_dir: str | No
     scores = queries.score_text_table(model, msgs)
     return turns.join(scores, "text", "left").select(
         "dialog_id", "pos", "turn", "participant_index", "is_bot_probability")
+
+
+def repeated_request_texts(spark: SparkSession, base_dir: str, min_dialogs: int = 2) -> DataFrame:
+    """Valid request texts sent in at least ``min_dialogs`` dialogs."""
+    return rq.repeated_texts(rq.valid_requests(read_table(spark, base_dir, "message_requests")), min_dialogs)

@@ -128,3 +128,22 @@ def dialog_history(log: DataFrame, dialog_ids: list[str] | None = None) -> DataF
                               lambda e: e.getField("m"))).alias("history"),
         F.sum("_n").cast("bigint").alias("num_messages"))
     return level2.select("dialog_id", "num_messages", "history")
+
+
+def repeated_texts(valid: DataFrame, min_dialogs: int = 2) -> DataFrame:
+    """Texts sent in at least ``min_dialogs`` dialogs: a bot signal, since
+    bots repeat a fixed set of texts across conversations.
+
+    One row per such text with its request count, distinct dialogs and
+    distinct message ids.  Counting runs on (text, dialog) and (text, id)
+    pairs, each deduplicated map-side first, so a text repeated a very
+    large number of times is reduced before it is shuffled.
+    """
+    requests = valid.groupBy("text").agg(F.count(F.lit(1)).cast("bigint").alias("num_requests"))
+    dialogs = valid.select("text", "dialog_id").distinct().groupBy("text") \
+        .agg(F.count(F.lit(1)).cast("bigint").alias("num_dialogs"))
+    ids = valid.select("text", "id").distinct().groupBy("text") \
+        .agg(F.count(F.lit(1)).cast("bigint").alias("num_ids"))
+    return requests.join(dialogs, "text").join(ids, "text") \
+        .filter(F.col("num_dialogs") >= min_dialogs) \
+        .select("text", "num_requests", "num_dialogs", "num_ids")

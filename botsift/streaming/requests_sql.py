@@ -43,3 +43,8 @@ DIALOG_HISTORY_SQL = f"""WITH {_LOG}
 SELECT dialog_id, count(*)::BIGINT AS num_messages,
        list({{'text': text, 'participant_index': participant_index}} ORDER BY created_at, request_seq) AS history
 FROM log GROUP BY dialog_id"""
+
+REPEATED_TEXTS_SQL = f"""WITH {_PARSED.strip()}
+SELECT text, count(*)::BIGINT AS num_requests, count(DISTINCT dialog_id)::BIGINT AS num_dialogs,
+       count(DISTINCT id)::BIGINT AS num_ids
+FROM checked WHERE valid GROUP BY text HAVING count(DISTINCT dialog_id) >= 2"""

@@ -44,3 +44,10 @@ def test_validation_edge_cases(spark):
     assert out[0]["id"] == good and out[0]["participant_index"] == 1
     assert out[1]["text"] == "" and out[1]["participant_index"] == 2
     assert all(out[i]["error"] for i in range(2, len(bodies)))
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_repeated_texts_match_reference_sql(spark, scale, request):
+    base = request.getfixturevalue(scale)
+    df = rq.repeated_texts(rq.valid_requests(read_table(spark, base, "message_requests")))
+    assert_same(df, sql.REPEATED_TEXTS_SQL, base)
