@@ -9,6 +9,7 @@ rows, so the base tables are never rewritten.
 from __future__ import annotations
 
 import datetime
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,11 @@ from botsift.session import work_path
 from botsift.sources.tables import read_table
 
 
-def registry_dir(spark: SparkSession) -> str:
-    return work_path(spark, "registry")
+def registry_dir(spark: SparkSession, base_dir: str) -> str:
+    """The folder of rows and models appended for one dataset folder."""
+    name = base_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
+    key = hashlib.md5(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "registry", f"{name}-{key}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -32,7 +36,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def registry_table(spark: SparkSession, base_dir: str, name: str, appended_dir: str | None = None) -> DataFrame:
     """A registry table: the base table plus rows appended by jobs."""
     base = read_table(spark, base_dir, name)
-    appended_dir = appended_dir or registry_dir(spark)
+    appended_dir = appended_dir or registry_dir(spark, base_dir)
     path = f"{appended_dir}/{name}"
     if _exists(spark, path):
         extra = spark.read.parquet(path)
@@ -40,9 +44,9 @@ def registry_table(spark: SparkSession, base_dir: str, name: str, appended_dir:
     return base
 
 
-def append_rows(spark: SparkSession, df: DataFrame, name: str, appended_dir: str | None = None) -> None:
+def append_rows(spark: SparkSession, df: DataFrame, name: str, appended_dir: str) -> None:
     """Append rows to a registry table in the registry folder."""
-    df.write.mode("append").parquet(f"{appended_dir or registry_dir(spark)}/{name}")
+    df.write.mode("append").parquet(f"{appended_dir}/{name}")
 
 
 def run_metric_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +90,8 @@ def serving_versions(spark: SparkSession, base_dir: str, backfill_champion: bool
         .select("name", "version", "chosen_by", "needs_champion")
     if not backfill_champion:
         return resolved
-    path = f"{appended_dir or registry_dir(spark)}/serving_versions"
+    appended_dir = appended_dir or registry_dir(spark, base_dir)
+    path = f"{appended_dir}/serving_versions"
     resolved.write.mode("overwrite").parquet(path)
     resolved = spark.read.parquet(path)
     missing = resolved.filter(F.col("needs_champion")).select(
@@ -106,6 +111,7 @@ def serving_model(spark: SparkSession, base_dir: str, name: str | None = None,
     if not rows:
         raise LookupError("no registered model versions" if name is None else f"no versions of {name!r}")
     row = rows[0]
+    appended_dir = appended_dir or registry_dir(spark, base_dir)
     if backfill_champion and row["chosen_by"] != "champion":
         append_rows(spark, _alias_rows(spark, [(row["name"], "champion", row["version"])]),
                     "model_aliases", appended_dir)
@@ -132,7 +138,7 @@ def promote_champions(spark: SparkSession, base_dir: str, experiment: str = "bot
     time they were set; classes left unchanged are written to
     ``promotion_skipped`` with the reason.
     """
-    appended_dir = appended_dir or registry_dir(spark)
+    appended_dir = appended_dir or registry_dir(spark, base_dir)
     promotions, skipped = registry.promote_best(*(read_table(spark, base_dir, t) for t in (
         "experiment_runs", "run_params", "run_metrics", "model_versions")), experiment=experiment)
     path = f"{appended_dir}/promotions"

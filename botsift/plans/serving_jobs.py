@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from botsift.operators import dialogs, registry
 from botsift.operators.models import BotModel
 from botsift.plans import tracking
-from botsift.plans.registry_jobs import _exists, registry_table
+from botsift.plans.registry_jobs import _exists, registry_dir, registry_table
 from botsift.session import fresh_path
 from botsift.sources.tables import read_table
 
@@ -27,6 +27,7 @@ from botsift.streaming import requests as rq
 def resolved_model(spark: SparkSession, base_dir: str, name: str | None = None,
                    appended_dir: str | None = None) -> tuple[dict, str]:
     """(name, version, chosen_by) serving would load and its model folder."""
+    appended_dir = appended_dir or registry_dir(spark, base_dir)
     versions = registry_table(spark, base_dir, "model_versions", appended_dir)
     aliases = registry_table(spark, base_dir, "model_aliases", appended_dir)
     rows = registry.resolve_serving_model(versions, aliases, name).collect()

@@ -19,6 +19,7 @@ from botsift.functions.columns import PARTICIPANT_KEY
 from botsift.operators import dialogs, metrics, models, split, text
 from botsift.operators.dialogs import GRID_CONSENT, GRID_NUM_ESTIMATES
 from botsift.plans import tracking
+from botsift.plans.registry_jobs import registry_dir
 from botsift.session import work_path
 from botsift.sources.sinks import write_submission
 from botsift.sources.tables import read_table
@@ -158,6 +159,7 @@ def record_runs(spark: SparkSession, rows: list[dict], base_dir: str | None, exp
     """Append the runs with their parameters and metrics, save each fitted
     model and append it as the next version of ``model-<class>`` (versions
     assigned in run order by this one writer); one append per table."""
+    appended_dir = appended_dir or (registry_dir(spark, base_dir) if base_dir else work_path(spark, "registry"))
     runs, versions = [], []
     next_versions: dict[str, int] = {}
     for row in rows:
@@ -264,6 +266,7 @@ def fit_and_submit(spark: SparkSession, base_dir: str, output_dir: str | None =
     The refitted model is saved and registered as a version of ``model``.
     """
     start = tracking.utc_now()
+    appended_dir = appended_dir or registry_dir(spark, base_dir)
     table = prepare_training_table(spark, base_dir)
     labels = models.cut_lineage(training_labels(table, 1, 0.8, missing_votes="pass"))
     _, result = fit_and_evaluate(table, labels, "logreg")
