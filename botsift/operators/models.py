@@ -8,16 +8,17 @@ Features come from the long-form TF-IDF of ``botsift.operators.text``.
   document's sparse entries (at most one per vocabulary term).  Scoring is
   a broadcast join of the long-form weights with the coefficients (bounded
   by the vocabulary size) and a grouped sum, so it never leaves the JVM.
-* The kernel model maps each document to D random Fourier features of the
-  RBF kernel exp(-gamma |x - y|^2) (Rahimi and Recht, 2007), with sklearn's
-  default gamma = 1 / (n_features * Var(X)), and fits the same balanced
-  logistic regression on them, which gives probabilities directly.  The map
-  runs in a pandas UDF over each document's sparse entries; the random
-  matrix is regenerated from its seed in each Python worker, never shipped.
+* The kernel model maps each document to its Nystroem features for the RBF
+  kernel exp(-gamma |x - y|^2) (Williams and Seeger, 2001): kernel values to
+  a bounded, hash-chosen set of landmark documents times K_mm^(-1/2), with
+  gamma = 1 / (n_features * Var(X)).  The same balanced logistic regression
+  on those features gives probabilities directly.  The map runs in a pandas
+  UDF over each document's sparse entries.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass
 
@@ -46,39 +47,71 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_RFF_CACHE: dict = {}
+_LANDMARK_CACHE: dict = {}
 
 
-def _rff_parameters(seed: int, components: int, n_features: int, gamma: float):
-    key = (seed, components, n_features, gamma)
-    if key not in _RFF_CACHE:
-        rng = np.random.default_rng(seed)
-        omega = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(n_features, components))
-        phase = rng.uniform(0.0, 2.0 * np.pi, size=components)
-        _RFF_CACHE.clear()
-        _RFF_CACHE[key] = (omega, phase)
-    return _RFF_CACHE[key]
+def _dense_landmarks(kernel: dict, n_features: int) -> np.ndarray:
+    """(n_features x m) matrix of the landmark documents, built once per
+    Python worker from their sparse entries."""
+    key = (kernel["fingerprint"], n_features)
+    if key not in _LANDMARK_CACHE:
+        m = len(kernel["landmark_indices"])
+        dense = np.zeros((n_features, m))
+        for j, (idx, val) in enumerate(zip(kernel["landmark_indices"], kernel["landmark_values"])):
+            dense[np.asarray(idx, dtype=np.int64), j] = val
+        _LANDMARK_CACHE.clear()
+        _LANDMARK_CACHE[key] = dense
+    return _LANDMARK_CACHE[key]
 
 
-def random_fourier_features(indices: pd.Series, values: pd.Series, seed: int, components: int,
-                            n_features: int, gamma: float) -> pd.Series:
-    """sqrt(2 / D) * cos(x . omega + phase) for each sparse row (indices, values)."""
-    omega, phase = _rff_parameters(seed, components, n_features, gamma)
-    scale = np.sqrt(2.0 / components)
+def nystroem_features(indices: pd.Series, values: pd.Series, kernel: dict, n_features: int) -> pd.Series:
+    """k(x, landmarks) @ K_mm^(-1/2) for each sparse row, with the RBF kernel
+    k(x, y) = exp(-gamma |x - y|^2)."""
+    dense = _dense_landmarks(kernel, n_features)
+    norms = np.asarray(kernel["landmark_norms"])
+    normalizer = np.asarray(kernel["normalizer"])
+    gamma = kernel["gamma"]
     out = []
     for idx, val in zip(indices, values):
         idx = np.asarray(idx if idx is not None else [], dtype=np.int64)
         val = np.asarray(val if val is not None else [], dtype=np.float64)
-        z = val @ omega[idx] if len(idx) else np.zeros(components)
-        out.append(scale * np.cos(z + phase))
+        dots = val @ dense[idx] if len(idx) else np.zeros(len(norms))
+        k = np.exp(-gamma * np.maximum(val @ val + norms - 2.0 * dots, 0.0))
+        out.append(k @ normalizer)
     return pd.Series(out)
 
 
-def _rff_udf(seed: int, components: int, n_features: int, gamma: float):
+def _nystroem_udf(kernel: dict, n_features: int):
     @F.pandas_udf("array<double>")
-    def rff(indices: pd.Series, values: pd.Series) -> pd.Series:
-        return random_fourier_features(indices, values, seed, components, n_features, gamma)
-    return rff
+    def nystroem(indices: pd.Series, values: pd.Series) -> pd.Series:
+        return nystroem_features(indices, values, kernel, n_features)
+    return nystroem
+
+
+def fit_nystroem(arrays: DataFrame, key, gamma: float, components: int, seed: int) -> dict:
+    """Landmarks and normaliser of the Nystroem map (Williams and Seeger,
+    2001).  Landmarks are the ``components`` documents with the smallest
+    seeded hash of their key, so the set is bounded and repeatable; only
+    they and an m x m matrix reach the driver."""
+    h = F.md5(F.concat_ws("\u0001", F.lit(str(seed)), *[F.col(k).cast("string") for k in key]))
+    rows = arrays.filter(F.size("indices") > 0).withColumn("_h", h).orderBy("_h").limit(components) \
+                 .select("indices", "values").collect()
+    idx = [list(map(int, r["indices"])) for r in rows]
+    val = [list(map(float, r["values"])) for r in rows]
+    used = sorted({j for i in idx for j in i})
+    where = {j: k for k, j in enumerate(used)}
+    dense = np.zeros((len(rows), len(used)))
+    for r, (i, v) in enumerate(zip(idx, val)):
+        dense[r, [where[j] for j in i]] = v
+    norms = (dense * dense).sum(axis=1)
+    gram = np.exp(-gamma * np.maximum(norms[:, None] + norms[None, :] - 2.0 * dense @ dense.T, 0.0))
+    evals, evecs = np.linalg.eigh(gram)
+    keep = evals > 1e-10 * max(evals.max(), 1e-300)
+    normalizer = evecs[:, keep] / np.sqrt(evals[keep])
+    fingerprint = hashlib.md5(json.dumps([idx, val, gamma]).encode()).hexdigest()
+    return {"type": "nystroem", "gamma": gamma, "components": int(keep.sum()), "seed": seed,
+            "landmark_indices": idx, "landmark_values": val, "landmark_norms": norms.tolist(),
+            "normalizer": normalizer.tolist(), "fingerprint": fingerprint}
 
 
 def balanced_weights(labels: DataFrame, label: str = "is_bot") -> dict[int, float]:
@@ -119,10 +152,9 @@ class BotModel:
                    .withColumn("values", F.coalesce("values", empty_v))
         if self.kind == "logreg":
             return rows
-        k = self.kernel
-        rff = _rff_udf(k["seed"], k["components"], self.n_features, k["gamma"])
-        dense = F.sequence(F.lit(0), F.lit(k["components"] - 1))
-        return rows.withColumn("values", rff("indices", "values")).withColumn("indices", dense)
+        nystroem = _nystroem_udf(self.kernel, self.n_features)
+        dense = F.sequence(F.lit(0), F.lit(self.kernel["components"] - 1))
+        return rows.withColumn("values", nystroem("indices", "values")).withColumn("indices", dense)
 
     # ----- scoring --------------------------------------------------------
     def coefficients(self) -> DataFrame:
@@ -229,11 +261,11 @@ def fit_classifier(features: TrainingFeatures, kind: str = "logreg", c: float =
         s1, s2 = float(sums["s1"] or 0.0), float(sums["s2"] or 0.0)
         variance = s2 / cells - (s1 / cells) ** 2
         gamma = 1.0 / (max(n_features, 1) * variance) if variance > 0 else 1.0
-        model.kernel = {"seed": seed, "components": components, "gamma": gamma}
-        params.update({"kernel": "rbf", "gamma": gamma, "components": components})
+        model.kernel = fit_nystroem(tx.feature_arrays(tfidf, key), key, gamma, components, seed)
+        params.update({"kernel": "rbf", "gamma": gamma, "components": model.kernel["components"]})
     rows = cut_lineage(model.feature_rows(features.labels, features.train_terms, key)
                        .select("indices", "values", "is_bot"))
-    dim = n_features if kind == "logreg" else components
+    dim = n_features if kind == "logreg" else model.kernel["components"]
     coef, intercept, info = _fit_balanced(rows, features.weights, dim, c, max_iter, gtol)
     model.coef, model.intercept = coef, intercept
     params.update({"iterations": int(info["iterations"]), "objective": float(info["objective"])})
