@@ -1,5 +1,5 @@
 """TF-IDF bot classifiers: class-balanced logistic regression and an
-RBF-kernel classifier approximated with random Fourier features.
+RBF-kernel classifier approximated with a Nystroem feature map.
 
 Features come from the long-form TF-IDF of ``botsift.operators.text``.
 
@@ -128,7 +128,7 @@ def _sigmoid(margin: Column) -> Column:
 
 class BotModel:
     """Vocabulary, idf and a fitted linear classifier (over TF-IDF for
-    ``logreg``, over random Fourier features for ``svc``)."""
+    ``logreg``, over Nystroem features for ``svc``)."""
 
     def __init__(self, vocabulary: DataFrame, kind: str, coefficients, intercept: float,
                  n_features: int, kernel: dict | None = None, params: dict | None = None):
