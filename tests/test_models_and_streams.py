@@ -106,3 +106,29 @@ def test_scoring_stream_with_model(spark, fitted, odd, tmp_path):
     assert preds.filter(~F.col("scored")).count() == 0
     assert preds.select("request_seq").distinct().count() == preds.count()
     assert preds.filter(~F.col("id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-4")).count() == 0
+
+
+def test_kernel_model_separates_what_a_linear_model_cannot(spark):
+    # Made-up documents in an XOR pattern over four terms: {aa, bb} and
+    # {cc, dd} are bots, {aa, cc} and {bb, dd} are human.  Summing the two bot
+    # inequalities of any linear model contradicts summing the two human
+    # ones, so no linear function of the TF-IDF weights separates them.
+    rows, labels = [], []
+    shapes = [(["aa", "bb"], 1), (["cc", "dd"], 1), (["aa", "cc"], 0), (["bb", "dd"], 0)]
+    for i in range(40):
+        for k, (words, bot) in enumerate(shapes):
+            doc = f"d{i}-{k}"
+            for w in words:
+                rows.append((doc, 0, w, 1))
+            labels.append((doc, 0, bot))
+    terms = spark.createDataFrame(rows, "dialog_id string, participant_index bigint, term string, count bigint")
+    labels = spark.createDataFrame(labels, "dialog_id string, participant_index bigint, is_bot bigint")
+
+    def accuracy(kind):
+        model = models.fit_bot_model(terms, labels, kind, c=100.0)
+        scored = model.score_terms(labels, terms).join(labels, ["dialog_id", "participant_index"])
+        return scored.select(F.avg(((F.col("is_bot_probability") >= 0.5).cast("int") == F.col("is_bot"))
+                                   .cast("double"))).collect()[0][0]
+
+    assert accuracy("svc") == 1.0
+    assert accuracy("logreg") <= 0.75
