@@ -146,7 +146,7 @@ class BotModel:
 
     def feature_rows(self, keys: DataFrame, doc_terms: DataFrame, key=PARTICIPANT_KEY) -> DataFrame:
         """keys + (indices, values): the classifier's input per document."""
-        arrays = tx.feature_arrays(self.tfidf(doc_terms, key), key)
+        arrays = tx.tfidf_arrays(doc_terms, self.vocabulary, key, self.n_features)
         empty_i, empty_v = F.array().cast("array<int>"), F.array().cast("array<double>")
         rows = keys.join(arrays, key, "left").withColumn("indices", F.coalesce("indices", empty_i)) \
                    .withColumn("values", F.coalesce("values", empty_v))
@@ -168,9 +168,8 @@ class BotModel:
         vocabulary term included) from its (key, term, count) rows."""
         keys = keys.select(*key)
         if self.kind == "logreg":
-            margins = self.tfidf(doc_terms, key).join(F.broadcast(self.coefficients()), "term_index") \
-                .groupBy(*key).agg(F.sum(F.col("weight") * F.col("coefficient")).alias("_dot"))
-            margin = F.lit(self.intercept) + F.coalesce(F.col("_dot"), F.lit(0.0))
+            margins = tx.tfidf_dot(doc_terms, self.vocabulary, self.coefficients(), key, self.n_features)
+            margin = F.lit(self.intercept) + F.coalesce(F.col("dot"), F.lit(0.0))
             return keys.join(margins, key, "left").select(*key, _sigmoid(margin).alias("is_bot_probability"))
         feats = self.feature_rows(keys, doc_terms, key)
         coef = F.array(*[F.lit(float(v)) for v in self.coef])
@@ -261,7 +260,8 @@ def fit_classifier(features: TrainingFeatures, kind: str = "logreg", c: float =
         s1, s2 = float(sums["s1"] or 0.0), float(sums["s2"] or 0.0)
         variance = s2 / cells - (s1 / cells) ** 2
         gamma = 1.0 / (max(n_features, 1) * variance) if variance > 0 else 1.0
-        model.kernel = fit_nystroem(tx.feature_arrays(tfidf, key), key, gamma, components, seed)
+        model.kernel = fit_nystroem(tx.tfidf_arrays(features.train_terms, features.vocabulary, key,
+                                                    params["max_features"]), key, gamma, components, seed)
         params.update({"kernel": "rbf", "gamma": gamma, "components": model.kernel["components"]})
     rows = cut_lineage(model.feature_rows(features.labels, features.train_terms, key)
                        .select("indices", "values", "is_bot"))

@@ -10,7 +10,8 @@ document string; boundaries are found with windows over chunks of
 tasks.
 
 The vocabulary holds at most ``max_features`` terms (40,000 by default).
-That bound is what allows it to be broadcast to the TF-IDF join.
+That bound is what allows it to be broadcast to the TF-IDF join, and it
+bounds each document's TF-IDF row, which is kept as one sorted array.
 """
 
 from __future__ import annotations
@@ -109,25 +110,54 @@ def _vocab_side(vocabulary: DataFrame, max_features: int | None) -> DataFrame:
     return v
 
 
+def _sorted_entries(doc_terms: DataFrame, vocabulary: DataFrame, key, max_features: int | None,
+                    extra: DataFrame | None = None) -> DataFrame:
+    """(key..., _e, _norm): each document's vocabulary entries
+    (term_index, term, raw = count * idf[, coefficient]) sorted by term
+    index, and the L2 norm of the raw weights.
+
+    Sums over a document run over this sorted array, so equal documents
+    get bit-identical results whatever the partitioning.  The array holds
+    at most one entry per vocabulary term.
+    """
+    raw = doc_terms.join(_vocab_side(vocabulary, max_features), "term", "inner")
+    fields = [F.col("term_index"), F.col("term"), (F.col("count") * F.col("idf")).alias("raw")]
+    if extra is not None:
+        raw = raw.join(F.broadcast(extra), "term_index", "inner")
+        fields.append(F.col("coefficient"))
+    grouped = raw.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_e"))
+    norm = F.sqrt(F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"]))
+    return grouped.withColumn("_norm", norm)
+
+
 def tfidf_long(doc_terms: DataFrame, vocabulary: DataFrame, key=PARTICIPANT_KEY,
                max_features: int | None = DEFAULT_MAX_FEATURES) -> DataFrame:
     """(key..., term, term_index, weight): count * idf over vocabulary terms,
     L2-normalised per document.  Documents without vocabulary terms have no
-    rows.  A document has at most one row per vocabulary term, so the
-    per-document window is bounded by the vocabulary size."""
-    raw = doc_terms.join(_vocab_side(vocabulary, max_features), "term", "inner") \
-        .select(*key, "term", "term_index", (F.col("count") * F.col("idf")).alias("_raw"))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(*key)))
-    return raw.select(*key, "term", "term_index", (F.col("_raw") / norm).alias("weight"))
+    rows."""
+    entries = _sorted_entries(doc_terms, vocabulary, key, max_features)
+    return entries.select(*key, "_norm", F.explode("_e").alias("e")).select(
+        *key, F.col("e.term").alias("term"), F.col("e.term_index").alias("term_index"),
+        (F.col("e.raw") / F.col("_norm")).alias("weight"))
 
 
-def feature_arrays(tfidf: DataFrame, key=PARTICIPANT_KEY) -> DataFrame:
+def tfidf_arrays(doc_terms: DataFrame, vocabulary: DataFrame, key=PARTICIPANT_KEY,
+                 max_features: int | None = DEFAULT_MAX_FEATURES) -> DataFrame:
     """(key..., indices, values): each document's TF-IDF entries sorted by
-    term index; at most one entry per vocabulary term."""
-    pairs = F.array_sort(F.collect_list(F.struct("term_index", "weight")))
-    return tfidf.groupBy(*key).agg(pairs.alias("_p")).select(
-        *key, F.transform("_p", lambda s: s.getField("term_index").cast("int")).alias("indices"),
-        F.transform("_p", lambda s: s.getField("weight")).alias("values"))
+    term index, in one grouping."""
+    entries = _sorted_entries(doc_terms, vocabulary, key, max_features)
+    return entries.select(
+        *key, F.transform("_e", lambda e: e["term_index"].cast("int")).alias("indices"),
+        F.transform("_e", lambda e: e["raw"] / F.col("_norm")).alias("values"))
+
+
+def tfidf_dot(doc_terms: DataFrame, vocabulary: DataFrame, coefficients: DataFrame, key=PARTICIPANT_KEY,
+              max_features: int | None = DEFAULT_MAX_FEATURES) -> DataFrame:
+    """(key..., dot): each document's normalised TF-IDF vector dotted with
+    ``coefficients`` (term_index, coefficient), summed in term order."""
+    entries = _sorted_entries(doc_terms, vocabulary, key, max_features, coefficients)
+    dot = F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e["raw"] * e["coefficient"]) / F.col("_norm")
+    return entries.select(*key, dot.alias("dot"))
 
 
 def smoothed_idf(num_docs: int, df: int) -> float:

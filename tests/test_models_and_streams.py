@@ -132,3 +132,15 @@ def test_kernel_model_separates_what_a_linear_model_cannot(spark):
 
     assert accuracy("svc") == 1.0
     assert accuracy("logreg") <= 0.75
+
+
+@pytest.mark.parametrize("kind", ["logreg", "svc"])
+def test_equal_texts_get_identical_probabilities(spark, fitted, odd, kind):
+    table, labels, logreg = fitted
+    model = logreg if kind == "logreg" else models.fit_bot_model(table.doc_terms, labels, "svc")
+    texts = read_table(spark, odd, "chat_messages").filter(F.col("text").isNotNull()).select("text").limit(200)
+    copies = texts.withColumn("copy", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2)))) \
+        .withColumn("key", F.monotonically_increasing_id()).repartition(7)
+    scored = model.score_texts(copies, ["key"], "text").join(copies, "key")
+    spread = scored.groupBy("text").agg(F.count_distinct("is_bot_probability").alias("n"))
+    assert spread.filter(F.col("n") != 1).count() == 0
