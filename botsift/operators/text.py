@@ -79,7 +79,8 @@ def message_term_counts(messages: DataFrame, key=PARTICIPANT_KEY, order: str = "
 
 def text_term_counts(texts: DataFrame, key, text: str = "text") -> DataFrame:
     """(key..., term, count) when each row's text is a whole document."""
-    return texts.select(*key, F.explode(terms(tokens(F.col(text)))).alias("term")) \
+    toks = texts.select(*key, tokens(F.col(text)).alias("_t"))
+    return toks.select(*key, F.explode(terms(F.col("_t"))).alias("term")) \
         .groupBy(*key, "term").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
@@ -146,9 +147,12 @@ def tfidf_arrays(doc_terms: DataFrame, vocabulary: DataFrame, key=PARTICIPANT_KE
     """(key..., indices, values): each document's TF-IDF entries sorted by
     term index, in one grouping."""
     entries = _sorted_entries(doc_terms, vocabulary, key, max_features)
+    # The norm is repeated into an array so it is evaluated once per document,
+    # not once per element inside the lambda.
+    norms = F.array_repeat(F.col("_norm"), F.size("_e"))
     return entries.select(
         *key, F.transform("_e", lambda e: e["term_index"].cast("int")).alias("indices"),
-        F.transform("_e", lambda e: e["raw"] / F.col("_norm")).alias("values"))
+        F.zip_with("_e", norms, lambda e, n: e["raw"] / n).alias("values"))
 
 
 def tfidf_dot(doc_terms: DataFrame, vocabulary: DataFrame, coefficients: DataFrame, key=PARTICIPANT_KEY,
