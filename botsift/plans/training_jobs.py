@@ -218,7 +218,7 @@ def sweep_settings(limit: int | None = 10):
 
 
 def experiment_sweep(spark: SparkSession, base_dir: str, limit: int | None = 10,
-                     parallel_runs: int = 4) -> DataFrame:
+                     parallel_runs: int = 8) -> DataFrame:
     """The first ``limit`` grid settings (all fifty with ``None``) as runs
     over one prepared training table; a failed run does not stop the rest.
 
