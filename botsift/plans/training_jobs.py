@@ -77,18 +77,21 @@ def _evaluate(model: models.BotModel, table: TrainingTable, parts: DataFrame) ->
 
 def fit_and_evaluate_classes(table: TrainingTable, labels: DataFrame, classes=("logreg",), seed: int = 42):
     """Split once, fit the vocabulary on the train part once, then fit and
-    evaluate each classifier on those shared features.
+    evaluate each classifier on those shared features (concurrently, as
+    independent Spark jobs).
 
     Returns ``{class: (model, metrics)}`` with metrics keyed ``train_*`` /
     ``val_*``.
     """
     parts = models.cut_lineage(split.stratified_split(labels, PARTICIPANT_KEY, "is_bot", seed))
     features = models.fit_features(table.doc_terms, parts.filter(F.col("split") == "train"))
-    out = {}
-    for kind in classes:
+
+    def fit_one(kind):
         model = models.fit_classifier(features, kind, seed=seed)
-        out[kind] = (model, _evaluate(model, table, parts))
-    return out
+        return kind, (model, _evaluate(model, table, parts))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(classes))) as pool:
+        return dict(pool.map(fit_one, classes))
 
 
 def fit_and_evaluate(table: TrainingTable, labels: DataFrame, model_class: str = "logreg",
