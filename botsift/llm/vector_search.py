@@ -15,9 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 LINES = 128
+SPACING = 1000.0
 #: Half width of a window for vectors within distance 1, and the share of windows such a vector misses at most.
 WINDOW = 1.25
-FIRST_RADIUS, WIDEN = 0.8, 1.25
+FIRST_RADIUS, WIDEN = 1.0, 1.15
 BLOCK_ROWS, BLOCK_QUERIES = 16_000, 1_000
 
 
@@ -37,19 +38,23 @@ class ProjectionIndex:
         self.lines = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, LINES))
         projected = (np.column_stack((unit, rest)) @ self.lines).T
         order = np.argsort(projected, axis=1)
-        self.sorted = np.take_along_axis(projected, order, 1)
+        # All sorted lines in one ascending array: no projection comes near SPACING.
+        self.sorted = (np.take_along_axis(projected, order, 1) + SPACING * np.arange(LINES)[:, None]).ravel()
         self.ranks = np.empty(order.shape, np.uint16)
         np.put_along_axis(self.ranks, order, np.arange(order.shape[1], dtype=np.uint16)[None], 1)
+        self._shifted, self._inside = np.empty_like(self.ranks), np.empty(self.ranks.shape, bool)
         self.longest = longest
         share = math.erf(WINDOW / math.sqrt(2))
         self.threshold = math.floor(LINES * share - 1.9 * math.sqrt(LINES * share * (1 - share)))
 
     def _collisions(self, at: np.ndarray, half: float) -> np.ndarray:
-        low = np.array([np.searchsorted(s, x - half) for s, x in zip(self.sorted, at)])
-        high = np.array([np.searchsorted(s, x + half, side="right") for s, x in zip(self.sorted, at)])
-        inside = (self.ranks - low.astype(np.uint16)[:, None]) < (high - low).astype(np.uint16)[:, None]
-        inside[high - low == self.ranks.shape[1]] = True
-        return np.add.reduce(inside, axis=0, dtype=np.uint16)
+        line = np.arange(LINES)
+        middle, size = at + SPACING * line, self.ranks.shape[1]
+        low = (np.searchsorted(self.sorted, middle - half) - line * size).astype(np.uint16)
+        high = (np.searchsorted(self.sorted, middle + half, side="right") - line * size).astype(np.uint16)
+        np.subtract(self.ranks, low[:, None], out=self._shifted)  # ranks below the window wrap around
+        np.less(self._shifted, (high - low)[:, None], out=self._inside)
+        return np.add.reduce(self._inside.view(np.uint8), axis=0, dtype=np.uint8)
 
     def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` nearest found, without the id ``own``; ties to smaller ids."""
