@@ -16,7 +16,10 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from botsift.llm.byte_tokens import CachedEncoder, read_ranks
-from botsift.llm.packed import task_function
+from botsift.llm.packed import slices, task_function
+
+
+BATCH_TEXTS = 1_000
 
 
 class PerfectHash:
@@ -132,7 +135,7 @@ def _replace(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBat
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary, key: str, column: str,
             output: str) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(vocabulary.value, key)
-    for batch in batches:
+    for batch in slices(batches, BATCH_TEXTS):
         found = [encoder.encode(text.as_py() or "") for text in batch.column(column)]
         offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found], dtype=np.int64))).astype(np.int32)
         ids = np.frombuffer(b"".join(found), "<i4")

@@ -16,7 +16,8 @@ from typing import Any
 import regex
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_ENTRIES = 600_000
+#: Entries of the caches of pre-tokens, and of words with a space before them.
+PART_ENTRIES, SPACED_ENTRIES = 350_000, 120_000
 _AWKWARD = re.compile(r" (?:\s|$)")
 _CUTS = regex.compile(r" (?=\S)")
 
@@ -41,8 +42,9 @@ class CachedEncoder:
     """
 
     def __init__(self, encode_part: Callable[[bytes], Any], combine: Callable[[list], Any] = b"".join,
-                 entries: int = CACHE_ENTRIES):
-        self.encode_part, self.combine, self.entries = encode_part, combine, entries
+                 part_entries: int = PART_ENTRIES, spaced_entries: int = SPACED_ENTRIES):
+        self.encode_part, self.combine = encode_part, combine
+        self.part_entries, self.spaced_entries = part_entries, spaced_entries
         self.spaced: dict[str, Any] = {}
         self.parts: dict[str, Any] = {}
         self.split = regex.compile(PATTERN).findall
@@ -52,14 +54,14 @@ class CachedEncoder:
         for part in self.split(text):
             value = self.parts.get(part)
             if value is None:
-                if len(self.parts) >= self.entries:
+                if len(self.parts) >= self.part_entries:
                     self.parts.clear()
                 value = self.parts[part] = self.encode_part(part.encode())
             found.append(value)
         return self.combine(found)
 
     def _missing(self, rest: list[str]) -> list:
-        if len(self.spaced) >= self.entries:
+        if len(self.spaced) >= self.spaced_entries:
             self.spaced.clear()
         found, get = [], self.spaced.get
         for unit in rest:

@@ -19,10 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from botsift.llm.byte_tokens import PATTERN, CachedEncoder, read_ranks
-from botsift.llm.packed import task_function
+from botsift.llm.packed import slices, task_function
 
 LINEAR_COST = 1024.0
 QUADRATIC_COST = 1.0
+BATCH_TEXTS = 2_500
 
 
 def pack_lengths(lengths: list[int], size: int) -> list[tuple[int, int, int, int, int]]:
@@ -58,7 +59,7 @@ def _encoder(ranks: dict[bytes, int], key: str) -> CachedEncoder:
         plain = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         _ENCODERS.clear()
         _ENCODERS[key] = CachedEncoder(
-            lambda part: np.array(plain.encode_ordinary(part.decode()), "<u4").tobytes())
+            lambda part: np.array(plain.encode_ordinary(part.decode()), "<u4").tobytes(), part_entries=150_000)
     return _ENCODERS[key]
 
 
@@ -67,7 +68,7 @@ def _pack(batches: Iterator[pa.RecordBatch], vocabulary, key: str, size: int, en
     encoder = _encoder(vocabulary.value, key)
     end = np.array([end_id], "<u4").tobytes()
     first = TaskContext.get().partitionId() << 36
-    for batch in batches:
+    for batch in slices(batches, BATCH_TEXTS):
         ids = [encoder.encode(text.as_py() or "") + end for text in batch.column(1)]
         pieces = pack_lengths([len(x) // 4 for x in ids], size)
         if not pieces:

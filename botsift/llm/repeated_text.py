@@ -23,7 +23,7 @@ from botsift.llm.text_hashing import BASE, BYTE_VALUES, mix, text_chunks
 
 GRAM = 40
 DIGIT = 40
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SORTED_STRETCHES = 12_000
 
 #: state: 0 one stretch, 1 a stretch found more than once in its batch, 2 a repeat found already.
