@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from botsift.llm.byte_tokens import CachedEncoder, read_ranks
-from botsift.llm.packed import slices, task_function
+from botsift.llm.packed import kept, slices, task_function
 
 
 BATCH_TEXTS = 1_000
@@ -116,17 +116,6 @@ class BytePairEncoder:
         return np.array(self.merge(part) if whole is None else [whole], "<u4").tobytes()
 
 
-_ENCODERS: dict[str, CachedEncoder] = {}
-
-
-def _encoder(ranks: dict[bytes, int], key: str) -> CachedEncoder:
-    """One encoder for each vocabulary and Python worker, so its cache serves later tasks."""
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = CachedEncoder(BytePairEncoder(ranks).encode_part)
-    return _ENCODERS[key]
-
-
 def _replace(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     names = [n for n in batch.schema.names if n != name]
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), values], names=[*names, name])
@@ -134,7 +123,7 @@ def _replace(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBat
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary, key: str, column: str,
             output: str) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(vocabulary.value, key)
+    encoder = kept(key, lambda: CachedEncoder(BytePairEncoder(vocabulary.value).encode_part))
     for batch in slices(batches, BATCH_TEXTS):
         found = [encoder.encode(text.as_py() or "") for text in batch.column(column)]
         offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found], dtype=np.int64))).astype(np.int32)

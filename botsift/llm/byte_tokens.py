@@ -17,7 +17,7 @@ import regex
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries of the caches of pre-tokens, and of words with a space before them.
-PART_ENTRIES, SPACED_ENTRIES = 350_000, 120_000
+PART_ENTRIES, SPACED_ENTRIES = 600_000, 250_000
 _AWKWARD = re.compile(r" (?:\s|$)")
 _CUTS = regex.compile(r" (?=\S)")
 

@@ -10,6 +10,7 @@ and moves these rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +78,28 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
             yield batch.slice(first, rows)
 
 
+#: What a Python worker keeps from one task of a function to the next, such as a cache.
+_KEPT: dict[str, Any] = {}
+_KEPT_BY: list[str] = [""]
+
+
+def keep_for(function: str) -> None:
+    if _KEPT_BY[0] != function:
+        _KEPT.clear()
+        _KEPT_BY[0] = function
+
+
+def kept(name: str, make: Callable[[], Any]) -> Any:
+    """The object of that name made by an earlier task of the same function, or a new one."""
+    if name not in _KEPT:
+        _KEPT[name] = make()
+    return _KEPT[name]
+
+
 def task_function(function: Callable, *args) -> Callable:
-    """A function of the batches alone, for ``mapInArrow``."""
+    """A function of the batches alone, for ``mapInArrow``; frees what tasks of others have kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from botsift.llm import packed  # the worker's module, not a pickled copy of its variables
+        packed.keep_for(f"{function.__module__}.{function.__qualname__}")
         return function(batches, *args)
     return run

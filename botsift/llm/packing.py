@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from botsift.llm.byte_tokens import PATTERN, CachedEncoder, read_ranks
-from botsift.llm.packed import slices, task_function
+from botsift.llm.packed import kept, slices, task_function
 
 LINEAR_COST = 1024.0
 QUADRATIC_COST = 1.0
@@ -51,21 +51,15 @@ def pack_lengths(lengths: list[int], size: int) -> list[tuple[int, int, int, int
     return pieces
 
 
-_ENCODERS: dict[str, CachedEncoder] = {}
-
-
-def _encoder(ranks: dict[bytes, int], key: str) -> CachedEncoder:
-    if key not in _ENCODERS:
-        plain = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        _ENCODERS.clear()
-        _ENCODERS[key] = CachedEncoder(
-            lambda part: np.array(plain.encode_ordinary(part.decode()), "<u4").tobytes(), part_entries=150_000)
-    return _ENCODERS[key]
+def _encoder(ranks: dict[bytes, int]) -> CachedEncoder:
+    plain = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return CachedEncoder(lambda part: np.array(plain.encode_ordinary(part.decode()), "<u4").tobytes(),
+                         spaced_entries=600_000)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], vocabulary, key: str, size: int, end_id: int
           ) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(vocabulary.value, key)
+    encoder = kept(key, lambda: _encoder(vocabulary.value))
     end = np.array([end_id], "<u4").tobytes()
     first = TaskContext.get().partitionId() << 36
     for batch in slices(batches, BATCH_TEXTS):

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from botsift.llm.byte_tokens import CachedEncoder, read_ranks
-from botsift.llm.packed import task_function
+from botsift.llm.packed import kept, task_function
 
 
 class LongestMatch:
@@ -68,14 +68,8 @@ class LongestMatch:
         return total
 
 
-_COUNTERS: dict[str, CachedEncoder] = {}
-
-
 def _count(batches: Iterator[pa.RecordBatch], vocabulary, key: str) -> Iterator[pa.RecordBatch]:
-    if key not in _COUNTERS:
-        _COUNTERS.clear()
-        _COUNTERS[key] = CachedEncoder(LongestMatch(vocabulary.value).count, combine=sum)
-    counter = _COUNTERS[key]
+    counter = kept(key, lambda: CachedEncoder(LongestMatch(vocabulary.value).count, combine=sum))
     for batch in batches:
         counts = [counter.encode(text.as_py() or "") for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["id", "n_tokens"])
