@@ -11,7 +11,7 @@ PARTICIPANT_KEY = ["dialog_id", "participant_index"]
 
 # A version-4 UUID in 8-4-4-4-12 hex form: version digit 4, RFC 4122 variant
 # (8, 9, a or b); letters of either case.
-UUID_V4_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$"
+UUID_V4_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}\z"
 
 # Smallest positive double with 1 + e != 1; probabilities are clipped to
 # [e, 1 - e] before taking logarithms.

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from botsift.functions.columns import UUID_V4_PATTERN
 
 # An integer written as a JSON string: optional sign, then digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An integer JSON number token (no fraction, no exponent).
-INTEGER_TOKEN = r"^-?[0-9]+$"
+INTEGER_TOKEN = r"^-?[0-9]+\z"
 
 _INT_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -26,7 +26,7 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
 
     Valid: a JSON object whose ``text`` is a JSON string, whose ``id`` and
     ``dialog_id`` are strings holding a version-4 UUID (any case) and whose
-    ``participant_index`` is a JSON integer or a string holding one.  Valid
+    ``participant_index`` is a JSON integer or a string holding one, within bigint.  Valid
     rows carry text unchanged, ids in lower case and the index as bigint;
     invalid rows carry NULLs and the first failed check in ``error``.
     """
@@ -47,6 +47,7 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
         (pi_kind.isin(*_INT_VARIANT_TYPES) | pi_kind.startswith("DECIMAL"))
         & F.coalesce(pi_raw.rlike(INTEGER_TOKEN), F.lit(False))
     ) | ((pi_kind == "STRING") & F.coalesce(pi_text.rlike(INTEGER_TEXT), F.lit(False)))
+    pi_ok = pi_ok & pi_text.try_cast("decimal(38,0)").try_cast("bigint").isNotNull()
     id_ok = (kind("$.id") == "STRING") & F.coalesce(as_string("$.id").rlike(UUID_V4_PATTERN), F.lit(False))
     dialog_ok = (kind("$.dialog_id") == "STRING") & \
         F.coalesce(as_string("$.dialog_id").rlike(UUID_V4_PATTERN), F.lit(False))
