@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,8 @@ from botsift.functions.columns import PARTICIPANT_KEY
 from botsift.operators import text as tx
 from botsift.operators.logistic import fit_logistic
 
+log = logging.getLogger(__name__)
+
 MODEL_KINDS = ("logreg", "svc")
 DEFAULT_C = 1.0
 KERNEL_COMPONENTS = 256
@@ -177,9 +180,9 @@ class BotModel:
         return feats.select(*key, _sigmoid(F.lit(self.intercept) + dot).alias("is_bot_probability"))
 
     def score_messages(self, keys: DataFrame, messages: DataFrame, key=PARTICIPANT_KEY,
-                       order: str = "pos", text: str = "text") -> DataFrame:
+                       order: str | Column = "pos", text: str = "text", chunk: Column | None = None) -> DataFrame:
         """Score the documents formed by each key's messages in order."""
-        return self.score_terms(keys, tx.message_term_counts(messages, key, order, text), key)
+        return self.score_terms(keys, tx.message_term_counts(messages, key, order, text, chunk), key)
 
     def score_texts(self, texts: DataFrame, key, text: str = "text") -> DataFrame:
         """Score each row's text as a whole document; returns key + probability."""
@@ -268,7 +271,10 @@ def fit_classifier(features: TrainingFeatures, kind: str = "logreg", c: float =
     dim = n_features if kind == "logreg" else model.kernel["components"]
     coef, intercept, info = _fit_balanced(rows, features.weights, dim, c, max_iter, gtol)
     model.coef, model.intercept = coef, intercept
-    params.update({"iterations": int(info["iterations"]), "objective": float(info["objective"])})
+    params.update({"iterations": int(info["iterations"]), "objective": float(info["objective"]),
+                   "converged": info["converged"]})
+    if not info["converged"]:
+        log.warning("the %s fit stopped after %s iterations before it converged", kind, info["iterations"])
     return model
 
 

@@ -50,16 +50,21 @@ def terms(toks: Column) -> Column:
     return F.concat(toks, bigrams(toks))
 
 
-def message_term_counts(messages: DataFrame, key=PARTICIPANT_KEY, order: str = "pos",
-                        text: str = "text") -> DataFrame:
+def message_term_counts(messages: DataFrame, key=PARTICIPANT_KEY, order: str | Column = "pos",
+                        text: str = "text", chunk: Column | None = None) -> DataFrame:
     """(key..., term, count) of the documents formed by joining each key's
-    message texts in ``order`` order with one space."""
-    toks = messages.select(*key, F.col(order).alias("_o"), tokens(F.col(text)).alias("_t"))
+    message texts in ``order`` order with one space.
+
+    ``chunk`` numbers bounded runs of messages that follow each other in that
+    order; by default, runs of ``CHUNK_MESSAGES`` positions.
+    """
+    order = F.col(order) if isinstance(order, str) else order
+    chunk = F.floor(order / F.lit(CHUNK_MESSAGES)) if chunk is None else chunk
+    toks = messages.select(*key, order.alias("_o"), chunk.alias("_chunk"), tokens(F.col(text)).alias("_t"))
     inner = toks.select(*key, F.explode(terms(F.col("_t"))).alias("term"))
 
     bearing = toks.filter(F.size("_t") > 0).select(
-        *key, "_o", F.floor(F.col("_o") / F.lit(CHUNK_MESSAGES)).alias("_chunk"),
-        F.col("_t")[0].alias("_first"), F.element_at("_t", -1).alias("_last"))
+        *key, "_o", "_chunk", F.col("_t")[0].alias("_first"), F.element_at("_t", -1).alias("_last"))
     in_chunk = Window.partitionBy(*key, "_chunk").orderBy("_o")
     bearing = bearing.withColumn("_prev", F.lag("_last").over(in_chunk))
     within = bearing.filter(F.col("_prev").isNotNull()).select(
@@ -104,8 +109,11 @@ def fit_vocabulary(doc_terms: DataFrame, num_docs: int, min_df: int = DEFAULT_MI
                            F.col("term_index").cast("bigint").alias("term_index"))
 
 
-def _vocab_side(vocabulary: DataFrame, max_features: int | None) -> DataFrame:
+def _vocab_side(vocabulary: DataFrame, max_features: int | None, extra: DataFrame | None) -> DataFrame:
+    """The vocabulary with its coefficients, if any, as one table to join."""
     v = vocabulary.select("term", "term_index", "idf")
+    if extra is not None:
+        v = v.join(extra, "term_index")
     if max_features is not None and max_features <= BROADCAST_VOCABULARY_LIMIT:
         return F.broadcast(v)
     return v
@@ -121,10 +129,9 @@ def _sorted_entries(doc_terms: DataFrame, vocabulary: DataFrame, key, max_featur
     get bit-identical results whatever the partitioning.  The array holds
     at most one entry per vocabulary term.
     """
-    raw = doc_terms.join(_vocab_side(vocabulary, max_features), "term", "inner")
+    raw = doc_terms.join(_vocab_side(vocabulary, max_features, extra), "term", "inner")
     fields = [F.col("term_index"), F.col("term"), (F.col("count") * F.col("idf")).alias("raw")]
     if extra is not None:
-        raw = raw.join(F.broadcast(extra), "term_index", "inner")
         fields.append(F.col("coefficient"))
     grouped = raw.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_e"))
     norm = F.sqrt(F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"]))

@@ -20,7 +20,7 @@ from botsift.operators import dialogs, metrics, models, split, text
 from botsift.operators.dialogs import GRID_CONSENT, GRID_NUM_ESTIMATES
 from botsift.plans import tracking
 from botsift.plans.registry_jobs import registry_dir
-from botsift.session import work_path
+from botsift.session import fresh_path
 from botsift.sources.sinks import write_submission
 from botsift.sources.tables import read_table
 
@@ -81,14 +81,17 @@ def fit_and_evaluate_classes(table: TrainingTable, labels: DataFrame, classes=("
     independent Spark jobs).
 
     Returns ``{class: (model, metrics)}`` with metrics keyed ``train_*`` /
-    ``val_*``.
+    ``val_*``, or ``{class: error}`` for a class whose fit failed.
     """
     parts = models.cut_lineage(split.stratified_split(labels, PARTICIPANT_KEY, "is_bot", seed))
     features = models.fit_features(table.doc_terms, parts.filter(F.col("split") == "train"))
 
     def fit_one(kind):
-        model = models.fit_classifier(features, kind, seed=seed)
-        return kind, (model, _evaluate(model, table, parts))
+        try:
+            model = models.fit_classifier(features, kind, seed=seed)
+            return kind, (model, _evaluate(model, table, parts))
+        except Exception as exc:
+            return kind, exc
 
     with ThreadPoolExecutor(max_workers=max(1, len(classes))) as pool:
         return dict(pool.map(fit_one, classes))
@@ -100,7 +103,10 @@ def fit_and_evaluate(table: TrainingTable, labels: DataFrame, model_class: str =
 
     Returns ``(model, metrics)`` with metrics keyed ``train_*`` / ``val_*``.
     """
-    return fit_and_evaluate_classes(table, labels, (model_class,), seed)[model_class]
+    result = fit_and_evaluate_classes(table, labels, (model_class,), seed)[model_class]
+    if isinstance(result, Exception):
+        raise result
+    return result
 
 
 def _run_params(num_estimates: int, consent_threshold: float, model_class: str) -> dict:
@@ -140,7 +146,11 @@ def train_setting(table: TrainingTable, num_estimates: int, consent_threshold: f
         if known and labels.limit(1).count() == 0:
             raise ValueError("empty training set")
         if known:
-            for kind, (model, result) in fit_and_evaluate_classes(table, labels, known, seed).items():
+            for kind, fitted in fit_and_evaluate_classes(table, labels, known, seed).items():
+                if isinstance(fitted, Exception):
+                    log.warning("run %s failed: %s", rows[kind]["run_name"], fitted)
+                    continue
+                model, result = fitted
                 rows[kind].update(result)
                 rows[kind].update({"status": "FINISHED", "metrics": result, "model": model})
     except Exception as exc:
@@ -162,7 +172,7 @@ def record_runs(spark: SparkSession, rows: list[dict], base_dir: str | None, exp
     """Append the runs with their parameters and metrics, save each fitted
     model and append it as the next version of ``model-<class>`` (versions
     assigned in run order by this one writer); one append per table."""
-    appended_dir = appended_dir or (registry_dir(spark, base_dir) if base_dir else work_path(spark, "registry"))
+    appended_dir = appended_dir or registry_dir(spark)
     runs, versions = [], []
     next_versions: dict[str, int] = {}
     for row in rows:
@@ -221,13 +231,15 @@ def sweep_settings(limit: int | None = 10):
 
 
 def experiment_sweep(spark: SparkSession, base_dir: str, limit: int | None = 10,
-                     parallel_runs: int = 8) -> DataFrame:
+                     parallel_runs: int = 8, appended_dir: str | None = None,
+                     registry_base: str | None = "") -> DataFrame:
     """The first ``limit`` grid settings (all fifty with ``None``) as runs
     over one prepared training table; a failed run does not stop the rest.
 
     Runs are independent Spark jobs, submitted from ``parallel_runs``
     threads so the scheduler can overlap them; they are recorded together
-    once all have ended.
+    once all have ended, on top of the registry tables in ``registry_base``
+    (by default those of the dataset folder; None for a registry of its own).
     """
     table = prepare_training_table(spark, base_dir)
     settings = sweep_settings(limit)
@@ -239,7 +251,7 @@ def experiment_sweep(spark: SparkSession, base_dir: str, limit: int | None = 10,
                              groups.items()))
     by_name = {row["run_name"]: row for rows in done for row in rows}
     rows = [by_name[run_name(c, n, t)] for n, t, c in settings]
-    record_runs(spark, rows, base_dir)
+    record_runs(spark, rows, base_dir if registry_base == "" else registry_base, appended_dir=appended_dir)
     return _run_rows(spark, rows, with_status=True)
 
 
@@ -261,6 +273,13 @@ def score_index(model: models.BotModel, test_index: DataFrame, terms: DataFrame)
         F.col("ID").cast("bigint").alias("ID"), F.col("is_bot_probability").alias("is_bot"))
 
 
+def submit_test_index(spark: SparkSession, base_dir: str, model: models.BotModel, path: str) -> DataFrame:
+    """Score the test index, write the submission CSV to ``path`` and read it back."""
+    submission = score_index(model, read_table(spark, base_dir, "test_index"), test_terms(spark, base_dir))
+    write_submission(submission, path)
+    return spark.read.schema("ID bigint, is_bot double").option("header", "true").csv(path)
+
+
 def fit_and_submit(spark: SparkSession, base_dir: str, output_dir: str | None = None,
                    appended_dir: str | None = None) -> DataFrame:
     """Fit on the train part, record train and validation metrics, refit on
@@ -269,7 +288,7 @@ def fit_and_submit(spark: SparkSession, base_dir: str, output_dir: str | None =
     The refitted model is saved and registered as a version of ``model``.
     """
     start = tracking.utc_now()
-    appended_dir = appended_dir or registry_dir(spark, base_dir)
+    appended_dir = appended_dir or registry_dir(spark)
     table = prepare_training_table(spark, base_dir)
     labels = models.cut_lineage(training_labels(table, 1, 0.8, missing_votes="pass"))
     _, result = fit_and_evaluate(table, labels, "logreg")
@@ -279,10 +298,7 @@ def fit_and_submit(spark: SparkSession, base_dir: str, output_dir: str | None =
     run_id = tracking.record_run(spark, "bot-single", "tfidf_logreg", params, result, "FINISHED",
                                  start, tracking.utc_now(), appended_dir)
     tracking.register_model(spark, model, "model", run_id, base_dir, appended_dir)
-    submission = score_index(model, read_table(spark, base_dir, "test_index"), test_terms(spark, base_dir))
-    path = f"{output_dir or work_path(spark, 'submissions')}/submission.csv"
-    write_submission(submission, path)
-    return spark.read.schema("ID bigint, is_bot double").option("header", "true").csv(path)
+    return submit_test_index(spark, base_dir, model, f"{output_dir or fresh_path(spark, 'submissions')}/submission.csv")
 
 
 def fit_default_model(spark: SparkSession, base_dir: str, model_class: str = "logreg") -> models.BotModel:
@@ -327,12 +343,9 @@ def score_test_index(spark: SparkSession, base_dir: str, model_dir: str | None =
     """Score the test index with the saved model in ``model_dir`` (by
     default a freshly fitted and saved model) and write the submission."""
     if model_dir is None:
-        model_dir = fit_default_model(spark, base_dir).save(work_path(spark, "models", "default"))
-    model = models.BotModel.load(spark, model_dir)
-    submission = score_index(model, read_table(spark, base_dir, "test_index"), test_terms(spark, base_dir))
-    path = f"{output_dir or work_path(spark, 'submissions')}/scored_test_index.csv"
-    write_submission(submission, path)
-    return spark.read.schema("ID bigint, is_bot double").option("header", "true").csv(path)
+        model_dir = fit_default_model(spark, base_dir).save(fresh_path(spark, "models"))
+    return submit_test_index(spark, base_dir, models.BotModel.load(spark, model_dir),
+                             f"{output_dir or fresh_path(spark, 'submissions')}/scored_test_index.csv")
 
 
 def text_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 DATASET_TABLES = (
     "chat_messages", "dialog_dumps", "participant_labels", "test_index",
     "experiment_runs", "run_params", "run_metrics", "model_versions",
-    "model_aliases", "message_requests",
+    "model_aliases", "model_terms", "message_requests",
 )
 
 

@@ -10,9 +10,9 @@ its earlier attempt instead of adding to it.
   batch's new ids are anti-joined against the ids already logged.  The
   state is the log table itself (durable, shuffled like any join), not an
   in-memory state store.
-* ``log_requests_watermarked`` bounds its state instead: ids are kept in
-  state for ``delay`` of event time, so a very late duplicate can be logged
-  twice and rows older than the watermark can be dropped.
+* ``log_requests_watermarked`` compares a batch only with messages logged up
+  to ``delay`` of event time before it, so a very late duplicate can be
+  logged twice; no message is dropped for being late.
 * ``score_requests`` validates, quarantines and scores every request with a
   model resolved and loaded once when the query starts.
 """
@@ -21,11 +21,10 @@ from __future__ import annotations
 
 import logging
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from botsift.functions.columns import PARTICIPANT_KEY
 from botsift.plans.registry_jobs import _exists
 from botsift.streaming import requests as rq
 
@@ -61,7 +60,8 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col("batch") < batch_id)
+    # With the schema given, a folder that a stopped batch left without any file reads as no rows.
+    return spark.read.schema(f"{LOG_SCHEMA}, batch bigint").parquet(path).filter(F.col("batch") < batch_id)
 
 
 # ---- message log ------------------------------------------------------------
@@ -81,57 +81,101 @@ def log_requests(spark: SparkSession, source: str, log_path: str, checkpoint: st
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def _first_within(delay_ms: int):
-    def keep_first(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists or pdf.empty:
-            return
-        first = pdf.sort_values("request_seq", kind="stable").iloc[[0]].rename(
-            columns={"received_at": "created_at"})
-        arrived = pd.Timestamp(first["created_at"].iloc[0])
-        arrived_ms = int(arrived.value // 1_000_000)
-        state.update((arrived_ms,))
-        state.setTimeoutTimestamp(arrived_ms + delay_ms)
-        yield first[["id", "text", "dialog_id", "participant_index", "created_at", "request_seq"]]
-    return keep_first
+def log_requests_watermarked(spark: SparkSession, source: str, log_path: str, checkpoint: str,
+                             delay: str = "2 hours", max_files_per_trigger: int | None = None,
+                             available_now: bool = True, file_pattern: str | None = None):
+    """Message log with bounded state: an id is a repeat if it was logged up to
+    ``delay`` (an interval such as "2 hours") before the batch's earliest message."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first = rq.message_log(batch)
+        earlier = _earlier_batches(batch.sparkSession, log_path, batch_id)
+        if earlier is not None:
+            since = batch.agg((F.min("received_at") - F.expr(f"INTERVAL {delay}")).alias("t")).collect()[0]["t"]
+            if since is not None:
+                earlier = earlier.filter(F.col("created_at") >= F.lit(since))
+            first = first.join(earlier.select("id"), "id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
+    stream = request_stream(spark, source, max_files_per_trigger, file_pattern)
+    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+# ---- participants -----------------------------------------------------------
+PARTICIPANT_SCORE_SCHEMA = ("dialog_id string, participant_index bigint, num_messages bigint, "
+                            "last_message_at timestamp, is_bot_probability double, batch bigint")
+
+
+def participant_scores(log_rows: DataFrame, model) -> DataFrame:
+    """Each participant of the message log judged by all their messages, in
+    arrival order; 0.0 without a model."""
+    keys = log_rows.groupBy(*PARTICIPANT_KEY).agg(F.count(F.lit(1)).alias("num_messages"),
+                                                  F.max("created_at").alias("last_message_at"))
+    if model is None:
+        return keys.withColumn("is_bot_probability", F.lit(0.0))
+    hour = F.floor(F.unix_seconds("created_at") / F.lit(rq.HISTORY_SLICE_SECONDS))
+    scores = model.score_messages(keys, log_rows, order=F.struct("created_at", "request_seq"), chunk=hour)
+    return keys.join(scores, PARTICIPANT_KEY)
 
-def log_requests_watermarked(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                             delay: str = "2 hours", delay_ms: int = 2 * 3600 * 1000,
-                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                             file_pattern: str | None = None):
-    """Message log with bounded state: each id is remembered for ``delay``
-    of event time after its first arrival, then forgotten."""
-    stream = request_stream(spark, source, max_files_per_trigger, file_pattern) \
-        .withWatermark("received_at", delay)
-    valid = rq.parse_requests(stream).filter(F.col("valid")).select(
-        "id", "text", "dialog_id", "participant_index", "request_seq", "received_at")
-    firsts = valid.groupBy("id").applyInPandasWithState(
-        _first_within(delay_ms), LOG_SCHEMA, "first_ms long", "append", GroupStateTimeout.EventTimeTimeout)
-    return _run(firsts.writeStream.format("parquet").option("path", log_path).outputMode("append"),
-                checkpoint, available_now)
+
+def score_live_participants(spark: SparkSession, source: str, output_dir: str, checkpoint: str, model=None,
+                            max_files_per_trigger: int | None = None, available_now: bool = True,
+                            file_pattern: str | None = None):
+    """Log a request stream and score again every participant with new messages.
+
+    Writes ``<output_dir>/log`` and ``<output_dir>/participants``, one folder per
+    micro-batch.  ``latest_participant_scores`` reads the scores now in force.
+    """
+    log_path = f"{output_dir}/log"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = rq.message_log(batch)
+        earlier = _earlier_batches(session, log_path, batch_id)
+        if earlier is not None:
+            new = new.join(earlier.select("id"), "id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        logged = session.read.schema(f"{LOG_SCHEMA}, batch bigint").parquet(log_path)
+        logged = logged.filter(F.col("batch") <= batch_id)
+        changed = logged.filter(F.col("batch") == batch_id).select(*PARTICIPANT_KEY).distinct()
+        participant_scores(logged.join(changed, PARTICIPANT_KEY, "left_semi"), model) \
+            .write.mode("overwrite").parquet(f"{output_dir}/participants/batch={batch_id}")
+
+    stream = request_stream(spark, source, max_files_per_trigger, file_pattern)
+    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def latest_participant_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest score of each participant."""
+    rows = spark.read.schema(PARTICIPANT_SCORE_SCHEMA).parquet(f"{output_dir}/participants")
+    values = [c for c in rows.columns if c not in (*PARTICIPANT_KEY, "batch")]
+    newest = rows.groupBy(*PARTICIPANT_KEY).agg(F.max_by(F.struct(*values), "batch").alias("_r"))
+    return newest.select(*PARTICIPANT_KEY, "_r.*")
 
 
 # ---- scoring ----------------------------------------------------------------
+def text_hash(text: str = "text") -> Column:
+    """A short key for a text of any length; equal for equal texts only."""
+    return F.sha2(F.col(text), 256).alias("text_hash")
+
+
 def score_text_table(model, texts: DataFrame) -> DataFrame:
-    """(text, is_bot_probability) for each distinct text, scored once."""
-    distinct = texts.select("text").distinct()
-    return model.score_texts(distinct, ["text"], "text")
+    """(text_hash, is_bot_probability) for each distinct text, scored once.
+
+    Terms are grouped by the hash, so they never carry the text they are from.
+    """
+    return model.score_texts(texts.select(text_hash(), "text").distinct(), ["text_hash"], "text")
 
 
 def predictions(parsed_valid: DataFrame, model) -> DataFrame:
     """One prediction per valid request; 0.0 and ``scored`` false without a
     model.  Each distinct text of the batch is scored once."""
     base = parsed_valid.select("request_seq", F.expr("uuid()").alias("id"), F.col("id").alias("message_id"),
-                               "dialog_id", "participant_index", "text")
+                               "dialog_id", "participant_index", "text", text_hash())
     if model is None:
         return base.select(*PREDICTION_COLUMNS[:5], F.lit(0.0).alias("is_bot_probability"),
                            F.lit(False).alias("scored"))
     scores = score_text_table(model, base)
-    return base.join(scores, "text", "left").select(
+    return base.join(scores, "text_hash", "left").select(
         *PREDICTION_COLUMNS[:5],
         F.coalesce(F.col("is_bot_probability"), F.lit(0.0)).alias("is_bot_probability"),
         F.col("is_bot_probability").isNotNull().alias("scored"))

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("chat_messages", "dialog_dumps", "participant_labels", "test_index", "experiment_runs",
-          "run_params", "run_metrics", "model_versions", "model_aliases", "message_requests")
+          "run_params", "run_metrics", "model_versions", "model_aliases", "model_terms",
+          "message_requests")
 
 
 def duckdb_rows(sql: str, base_dir: str):

@@ -76,8 +76,7 @@ def test_stream_log_equals_batch_and_survives_restart(spark, odd, tmp_path):
 def test_watermarked_log_with_long_delay_equals_exact(spark, odd, tmp_path):
     src = _stream_source(spark, odd, tmp_path)
     out, ckpt = str(tmp_path / "wlog"), str(tmp_path / "wckpt")
-    year_ms = 366 * 24 * 3600 * 1000
-    queries.log_requests_watermarked(spark, src, out, ckpt, "366 days", year_ms, max_files_per_trigger=1)
+    queries.log_requests_watermarked(spark, src, out, ckpt, "366 days", max_files_per_trigger=1)
     streamed = spark.read.schema(queries.LOG_SCHEMA).parquet(out).select(*rq.LOG_COLUMNS)
     batch = rq.message_log(read_table(spark, odd, "message_requests")).select(*rq.LOG_COLUMNS)
     assert streamed.count() == batch.count()
