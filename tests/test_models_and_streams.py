@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsift.operators import models
+from botsift.operators.logistic import fit_logistic
 from botsift.plans import training_jobs
 from botsift.sources.tables import read_table
 from botsift.streaming import queries
@@ -143,3 +144,27 @@ def test_equal_texts_get_identical_probabilities(spark, fitted, odd, kind):
     scored = model.score_texts(copies, ["key"], "text").join(copies, "key")
     spread = scored.groupBy("text").agg(F.count_distinct("is_bot_probability").alias("n"))
     assert spread.filter(F.col("n") != 1).count() == 0
+
+
+def test_logs_start_over_a_folder_left_by_a_stopped_batch(spark, odd, tmp_path):
+    src = _stream_source(spark, odd, tmp_path)
+    ids = rq.message_log(read_table(spark, odd, "message_requests")).select("id")
+    for name, write in (("exact", queries.log_requests), ("bounded", queries.log_requests_watermarked)):
+        out = tmp_path / name
+        (out / "batch=0" / "_temporary").mkdir(parents=True)
+        write(spark, src, str(out), str(tmp_path / f"{name}-checkpoint"), max_files_per_trigger=1)
+        logged = spark.read.schema(queries.LOG_SCHEMA).parquet(str(out)).select("id")
+        assert logged.distinct().exceptAll(ids).count() == 0
+        assert ids.exceptAll(logged).count() == 0
+
+
+def test_small_blocks_reach_the_same_optimum(spark):
+    # Made-up sparse rows: the label follows the first feature, with some noise.
+    rows = [([i % 2, 2 + i % 5], [0.8, 0.6], int(i % 2 == 0 or i % 7 == 0), 1.0) for i in range(200)]
+    data = spark.createDataFrame(rows, "indices array<int>, values array<double>, label int, weight double")
+    coef, intercept, info = fit_logistic(data, 7)
+    small_coef, small_intercept, small = fit_logistic(data.coalesce(1), 7, block_nnz=50)
+    assert info["blocks"] == 1 and small["blocks"] >= 8
+    assert info["converged"] and small["converged"]
+    assert abs(coef - small_coef).max() < 1e-4 and abs(intercept - small_intercept) < 1e-4
+    assert not fit_logistic(data, 7, max_iter=1)[2]["converged"]

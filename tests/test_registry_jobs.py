@@ -55,3 +55,11 @@ def test_promotion_appends_aliases(spark, sf001, tmp_path):
     promoted = jobs.promote_champions(spark, sf001, appended_dir=str(tmp_path))
     log = spark.read.parquet(str(tmp_path / "model_aliases"))
     assert log.count() == promoted.count()
+
+
+def test_serving_sees_the_alias_it_appended(spark, sf001, tmp_path):
+    first = jobs.serving_model(spark, sf001, appended_dir=str(tmp_path)).collect()[0]
+    aliases = jobs.registry_table(spark, sf001, "model_aliases", str(tmp_path)).count()
+    second = jobs.serving_model(spark, sf001, appended_dir=str(tmp_path)).collect()[0]
+    assert (second["name"], second["version"], second["chosen_by"]) == (first["name"], first["version"], "champion")
+    assert jobs.registry_table(spark, sf001, "model_aliases", str(tmp_path)).count() == aliases
