@@ -1,9 +1,8 @@
 """Per-dialog features and the one-row corpus report.
 
-The plan is two scans, one join of messages to labels, one grouped
-aggregate by dialog (partial aggregation runs map-side, so a very long
-dialog is reduced before it is shuffled) and a global aggregate over the
-per-dialog rows.
+Messages are totalled per participant before they meet the labels.  Partial
+aggregation runs map-side, so a participant with a large share of all
+messages reaches the join as one row.
 """
 
 from __future__ import annotations
@@ -11,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsift.functions.columns import safe_corr
-from botsift.operators.dialogs import clean_labels, distinct_messages, label_messages
+from botsift.functions.columns import PARTICIPANT_KEY, safe_corr
+from botsift.operators.dialogs import clean_labels, distinct_messages
 
 # Characters whose presence marks a message as punctuated: comma, full stop.
 DEFAULT_PUNCTUATION = "[,.]"
@@ -21,28 +20,31 @@ REPORT_COLUMNS = ["num_dialogs", "num_bot_dialogs", "num_human_dialogs", "avg_di
                   "avg_text_length", "avg_num_messages", "punctuation_is_bot_corr"]
 
 
-def dialog_features(labelled: DataFrame, pattern: str = DEFAULT_PUNCTUATION,
+def dialog_features(messages: DataFrame, labels: DataFrame, pattern: str = DEFAULT_PUNCTUATION,
                     null_text: str = "count") -> DataFrame:
-    """Per dialog: total and mean text length (code points, non-null texts),
-    share of messages matching ``pattern`` (NULL text counts as no match),
-    message count and the largest ``is_bot``.
+    """Per dialog, over the messages of labelled participants: total and mean
+    text length (code points, non-null texts), share of messages matching
+    ``pattern`` (NULL text counts as no match), message count and the largest
+    ``is_bot``.  ``labels`` has one row per participant.
 
     ``null_text="skip"`` drops messages with NULL text first, so counts and
     shares are over non-null texts only.
     """
     if null_text == "skip":
-        labelled = labelled.filter(F.col("text").isNotNull())
+        messages = messages.filter(F.col("text").isNotNull())
     elif null_text != "count":
         raise ValueError(f"null_text must be 'count' or 'skip', not {null_text!r}")
-    length = F.length("text")
-    punct = F.when(F.coalesce(F.col("text").rlike(pattern), F.lit(False)), F.lit(1.0)).otherwise(F.lit(0.0))
-    return labelled.groupBy("dialog_id").agg(
-        F.sum(length).cast("bigint").alias("num_chars"),
-        F.avg(length).alias("mean_chars"),
-        F.avg(punct).alias("mean_punct"),
-        F.count(F.lit(1)).cast("bigint").alias("num_messages"),
-        F.max("is_bot").cast("bigint").alias("has_bot"),
-    )
+    speakers = messages.groupBy(*PARTICIPANT_KEY).agg(
+        F.sum(F.length("text")).alias("_chars"),
+        F.count("text").alias("_texts"),
+        F.count_if(F.col("text").rlike(pattern)).alias("_punctuated"),
+        F.count(F.lit(1)).alias("_messages"))
+    return speakers.join(labels.select(*PARTICIPANT_KEY, "is_bot"), PARTICIPANT_KEY).groupBy("dialog_id").agg(
+        F.sum("_chars").cast("bigint").alias("num_chars"),
+        F.try_divide(F.sum("_chars"), F.sum("_texts")).alias("mean_chars"),
+        (F.sum("_punctuated") / F.sum("_messages")).alias("mean_punct"),
+        F.sum("_messages").cast("bigint").alias("num_messages"),
+        F.max("is_bot").cast("bigint").alias("has_bot"))
 
 
 def filter_long_dialogs(features: DataFrame, more_than: int = 5) -> DataFrame:
@@ -68,9 +70,8 @@ def corpus_summary(features: DataFrame) -> DataFrame:
 def analyze_dialogs(chat_messages: DataFrame, participant_labels: DataFrame,
                     pattern: str = DEFAULT_PUNCTUATION, null_text: str = "count",
                     more_than: int = 5) -> DataFrame:
-    """The corpus report: distinct train messages -> labelled -> per-dialog
-    features -> long dialogs -> one summary row."""
+    """The corpus report: distinct train messages -> per-dialog features ->
+    long dialogs -> one summary row."""
     msgs = distinct_messages(chat_messages, "train", ["dialog_id", "pos", "participant_index", "text"])
-    labelled = label_messages(msgs, clean_labels(participant_labels))
-    features = dialog_features(labelled, pattern, null_text)
+    features = dialog_features(msgs, clean_labels(participant_labels), pattern, null_text)
     return corpus_summary(filter_long_dialogs(features, more_than))

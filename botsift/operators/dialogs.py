@@ -263,12 +263,12 @@ def transcript_turns(messages: DataFrame, width: int = CHUNK_MESSAGES) -> DataFr
     ordered by ``message`` (NULL last), then ``pos``.
 
     The rank is its range's offset plus its rank inside the range, where a
-    range is ``width`` consecutive message numbers of one dialog: ranges are
-    totalled first (few rows per dialog), so a very long dialog is ranked
+    range is ``width`` consecutive message numbers of one dialog (positions,
+    for messages without a number): ranges are totalled first (few rows per dialog), so a very long dialog is ranked
     by many tasks instead of one window partition.
     """
     from pyspark.sql import Window
-    last = F.lit(2 ** 62).cast("bigint")
+    last = F.lit(2 ** 62).cast("bigint") + F.floor(F.col("pos") / F.lit(width))
     bucket = F.when(F.col("message").isNull(), last).otherwise(F.floor(F.col("message") / F.lit(width)))
     df = messages.withColumn("_range", bucket.cast("bigint"))
     sizes = df.groupBy("dialog_id", "_range").agg(F.count(F.lit(1)).alias("_size"))

@@ -1,13 +1,10 @@
 """Tokens, n-grams, vocabulary and TF-IDF in long form.
 
 A participant document is its messages joined by one space, so its tokens
-are the tokens of its messages in order, and its bigrams are the bigrams
-inside each message plus one bigram across each boundary between
-consecutive token-bearing messages.  Terms are therefore counted per
-message and the boundary bigrams added, which never materialises a
-document string; boundaries are found with windows over chunks of
-``CHUNK_MESSAGES`` positions, so a very long dialog is spread over many
-tasks.
+are the tokens of its messages in order.  They are gathered per run of
+``CHUNK_MESSAGES`` positions, whose terms are counted on the spot; one more
+bigram joins the last and first tokens of neighbouring runs.  No document
+string is built, and a very long dialog is spread over many tasks.
 
 The vocabulary holds at most ``max_features`` terms (40,000 by default).
 That bound is what allows it to be broadcast to the TF-IDF join, and it
@@ -60,26 +57,18 @@ def message_term_counts(messages: DataFrame, key=PARTICIPANT_KEY, order: str | C
     """
     order = F.col(order) if isinstance(order, str) else order
     chunk = F.floor(order / F.lit(CHUNK_MESSAGES)) if chunk is None else chunk
-    toks = messages.select(*key, order.alias("_o"), chunk.alias("_chunk"), tokens(F.col(text)).alias("_t"))
-    inner = toks.select(*key, F.explode(terms(F.col("_t"))).alias("term"))
-
-    bearing = toks.filter(F.size("_t") > 0).select(
-        *key, "_o", "_chunk", F.col("_t")[0].alias("_first"), F.element_at("_t", -1).alias("_last"))
-    in_chunk = Window.partitionBy(*key, "_chunk").orderBy("_o")
-    bearing = bearing.withColumn("_prev", F.lag("_last").over(in_chunk))
-    within = bearing.filter(F.col("_prev").isNotNull()).select(
-        *key, F.concat(F.col("_prev"), F.lit(" "), F.col("_first")).alias("term"))
-
-    chunk_ends = bearing.groupBy(*key, "_chunk").agg(F.max_by("_last", "_o").alias("_chunk_last"))
-    across = Window.partitionBy(*key).orderBy("_chunk")
-    chunk_ends = chunk_ends.withColumn("_prev_chunk_last", F.lag("_chunk_last").over(across)) \
-                           .filter(F.col("_prev_chunk_last").isNotNull())
-    heads = bearing.filter(F.col("_prev").isNull()).select(*key, "_chunk", "_first")
-    between = heads.join(chunk_ends.select(*key, "_chunk", "_prev_chunk_last"), [*key, "_chunk"], "inner") \
-        .select(*key, F.concat(F.col("_prev_chunk_last"), F.lit(" "), F.col("_first")).alias("term"))
-
-    return inner.unionByName(within).unionByName(between) \
-        .groupBy(*key, "term").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    toks = messages.select(*key, chunk.alias("_chunk"),
+                           F.struct(order.alias("o"), tokens(F.col(text)).alias("t")).alias("_m"))
+    runs = toks.groupBy(*key, "_chunk").agg(F.flatten(F.array_sort(F.collect_list("_m")).getField("t")).alias("_t"))
+    inner = runs.select(*key, F.explode(terms(F.col("_t"))).alias("term"))
+
+    # Both branches read the same shuffle of token lists, so messages are tokenised once.
+    edges = runs.filter(F.size("_t") > 0).select(
+        *key, "_chunk", F.col("_t")[0].alias("_first"), F.element_at("_t", -1).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*key).orderBy("_chunk"))
+    across = edges.select(*key, F.concat(before, F.lit(" "), F.col("_first")).alias("term")) \
+        .filter(F.col("term").isNotNull())
+    return inner.unionByName(across).groupBy(*key, "term").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
 def text_term_counts(texts: DataFrame, key, text: str = "text") -> DataFrame:

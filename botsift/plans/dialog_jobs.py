@@ -38,7 +38,9 @@ def labelled_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dialog_feature_table(spark: SparkSession, base_dir: str, pattern: str = analysis.DEFAULT_PUNCTUATION) -> DataFrame:
     """Per labelled training dialog: lengths, punctuation share, size, bot flag."""
-    return analysis.dialog_features(labelled_messages(spark, base_dir), pattern)
+    messages = dialogs.distinct_messages(read_table(spark, base_dir, "chat_messages"), "train",
+                                         ["dialog_id", "pos", "participant_index", "text"])
+    return analysis.dialog_features(messages, cleaned_labels(spark, base_dir), pattern)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,8 +44,8 @@ def test_null_text_skipped_drops_below_the_cut(spark):
 
 def test_features_per_dialog(spark):
     chat, labels = _chat(spark)
-    labelled = dialogs.labelled_training_messages(chat, labels)
-    got = {r["dialog_id"]: r for r in analysis.dialog_features(labelled).collect()}
+    features = analysis.dialog_features(dialogs.distinct_messages(chat, "train"), dialogs.clean_labels(labels))
+    got = {r["dialog_id"]: r for r in features.collect()}
     assert set(got) == {"d5", "d6"}
     assert got["d6"]["mean_punct"] == pytest.approx(2 / 6)
     assert got["d5"]["num_messages"] == 5 and got["d5"]["has_bot"] == 1
