@@ -123,8 +123,13 @@ def consensus_filter(labels: DataFrame, num_estimates: int = 1,
 
 
 def label_messages(messages: DataFrame, labels: DataFrame) -> DataFrame:
-    """Inner join of messages to their participant's label."""
-    labels = labels.select(*PARTICIPANT_KEY, "is_bot")
+    """Inner join of messages to their participant's label.
+
+    Adaptive execution splits a participant with very many messages only when
+    both sides are shuffled for the join.  Labels that were just grouped by
+    participant would skip that shuffle, so they are rebalanced first.
+    """
+    labels = labels.select(*PARTICIPANT_KEY, "is_bot").hint("rebalance")
     return messages.join(labels, PARTICIPANT_KEY, "inner").select(
         "dialog_id", "pos", "participant_index", "text", "is_bot")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.functions.columns import PARTICIPANT_KEY
-from botsift.operators import dialogs, metrics, models, split, text
+from botsift.operators import dialogs, label_review, metrics, models, split, text
 from botsift.operators.dialogs import GRID_CONSENT, GRID_NUM_ESTIMATES
 from botsift.plans import tracking
 from botsift.plans.registry_jobs import registry_dir
@@ -348,6 +348,15 @@ def score_test_index(spark: SparkSession, base_dir: str, model_dir: str | None =
                              f"{output_dir or fresh_path(spark, 'submissions')}/scored_test_index.csv")
 
 
+def suspect_labels(spark: SparkSession, base_dir: str, folds: int = label_review.DEFAULT_FOLDS,
+                   seed: int = 42) -> DataFrame:
+    """Labelled train participants with the verdict of a model trained without
+    their dialog's fold; ``suspect`` marks labels that should be voted on again."""
+    table = prepare_training_table(spark, base_dir)
+    labels = table.labels.select(*PARTICIPANT_KEY, "is_bot", "num_estimates", "consent")
+    return label_review.suspect_labels(labels, table.doc_terms, folds, seed)
+
+
 def text_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """(dialog_id, participant_index, term, count) of every participant document."""
     chat = read_table(spark, base_dir, "chat_messages")
