@@ -4,6 +4,9 @@ Vectors of length 1 are projected on random Gaussian directions, shifted and cut
 into steps.  Vectors that share all steps of a table meet in one bucket.  Each
 table misses a pair with a known probability, so the number of tables follows
 from the recall asked for.
+
+Buckets are counted first.  One that is too large for a task is cut into blocks of
+vectors, and each pair of blocks meets in a cell of its own.
 """
 
 from __future__ import annotations
@@ -24,6 +27,13 @@ from botsift.llm.vector_search import usable
 STEP = 2.0
 BUCKET_ROWS = 32.0
 BLOCK = 2048
+# Vectors of a bucket that one task compares; larger buckets are cut into blocks of this size.
+CELL_ROWS = 1 << 14
+# Buckets that can be cut at most: their list is broadcast.
+MOST_CUT = 1 << 20
+# Bytes of vectors that are packed at once.
+PACKED_BYTES = 1 << 26
+SIZES = Layout(bucket="u8", n="i8")
 
 
 def same_step(distance: float, step: float = STEP) -> float:
@@ -64,25 +74,64 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def _hash(batches: Iterator[pa.RecordBatch], layout: Layout, kind: str, shape: tuple[int, int], parts: int
+def _buckets(batch: pa.RecordBatch, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of a batch and their buckets in all tables, apart for each label."""
+    vectors = batch.column(3).flatten().to_numpy().reshape(len(batch), -1)
+    label = batch.column(1).to_numpy().astype(np.int64).view(np.uint64)
+    return vectors, mix(Tables(vectors.shape[1], *shape).keys(_unit(vectors)) + mix(label)[:, None])
+
+
+def _count(batches: Iterator[pa.RecordBatch], shape: tuple[int, int], parts: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            bucket, n = np.unique(_buckets(batch, shape)[1], return_counts=True)
+            yield from SIZES.pack(destination(bucket, parts), bucket=bucket, n=n)
+
+
+def _large(batches: Iterator[pa.RecordBatch], more_than: int) -> Iterator[pa.RecordBatch]:
+    rows = SIZES.unpack(batches)
+    order = np.argsort(rows["bucket"])
+    starts = groups(rows["bucket"][order])
+    if len(starts):
+        n = np.add.reduceat(rows["n"][order], starts)
+        bucket = rows["bucket"][order][starts].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[n > more_than]), pa.array(n[n > more_than])], names=["bucket", "n"])
+
+
+def _hash(batches: Iterator[pa.RecordBatch], layout: Layout, kind: str, shape: tuple[int, int], parts: int, cut
           ) -> Iterator[pa.RecordBatch]:
+    """Each vector once for every table, and in a bucket of several blocks once for each of them."""
+    large, blocks = cut.value
     for batch in batches:
         if not len(batch):
             continue
-        vectors = batch.column(3).flatten().to_numpy().reshape(len(batch), -1)
-        keys = Tables(vectors.shape[1], *shape).keys(_unit(vectors))
-        label = batch.column(1).to_numpy().astype(np.int64).view(np.uint64)
-        keys = mix(keys + mix(label)[:, None])
-        rows = np.repeat(np.arange(len(batch)), shape[1])
-        yield from layout.pack(
-            destination(keys.ravel(), parts), bucket=keys.ravel(), table=np.tile(np.arange(shape[1]), len(batch)),
-            vector=batch.column(0).to_numpy()[rows], copies=batch.column(2).to_numpy()[rows],
-            values=np.ascontiguousarray(vectors, kind).view(layout.dtypes["values"]).ravel()[rows])
+        vectors, keys = _buckets(batch, shape)
+        values = np.ascontiguousarray(vectors, kind).view(layout.dtypes["values"]).ravel()
+        names, copies, keys = batch.column(0).to_numpy(), batch.column(2).to_numpy(), keys.ravel()
+        times = np.ones(len(keys), np.int64)
+        if len(large):
+            at = np.minimum(np.searchsorted(large, keys), len(large) - 1)
+            times = np.where(large[at] == keys, blocks[at], 1)
+        before = np.cumsum(times) - times
+        run = before // max(1, PACKED_BYTES // layout.dtypes["values"].itemsize)
+        for own in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(run)) + 1):
+            other = np.arange(times[own].sum()) - np.repeat(before[own] - before[own[0]], times[own])
+            own = np.repeat(own, times[own])
+            row = own // shape[1]
+            block = (mix(names[row].view(np.uint64)) % times[own].astype(np.uint64)).astype(np.int64)
+            pair = (np.minimum(block, other) * times[own] + np.maximum(block, other)).astype(np.uint64)
+            cell = np.where(times[own] > 1, mix(keys[own] + mix(pair + BASE)), keys[own])
+            yield from layout.pack(
+                destination(cell, parts), bucket=cell, table=own % shape[1], side=np.sign(other - block),
+                vector=names[row], copies=copies[row], values=values[row])
 
 
 def _compare(batches: Iterator[pa.RecordBatch], layout: Layout, kind: str, shape: tuple[int, int], cosine: float
              ) -> Iterator[pa.RecordBatch]:
-    """Partial link counts (``b`` null) and links that connect each bucket (``links`` 0)."""
+    """Partial link counts and, with ``links`` 0, the links that connect each bucket.
+
+    ``side`` tells the two blocks of a cell apart; pairs within one of them are compared elsewhere.
+    """
     rows = layout.unpack(batches)
     order = np.argsort(rows["bucket"], kind="stable")
     starts = groups(rows["bucket"][order])
@@ -94,13 +143,14 @@ def _compare(batches: Iterator[pa.RecordBatch], layout: Layout, kind: str, shape
         own = order[a:b]
         unit = _unit(rows["values"][own].view(kind).reshape(b - a, -1))
         tables = tables or Tables(unit.shape[1], *shape)
-        keys, here = tables.keys(unit), rows["table"][own[0]]
+        keys, here, side = tables.keys(unit), rows["table"][own[0]], rows["side"][own]
         links, near = np.zeros(b - a, np.int64), np.arange(b - a)
         for i in range(0, b - a, BLOCK):
             for j in range(i, b - a, BLOCK):
                 x, y = np.nonzero(unit[i:i + BLOCK] @ unit[j:j + BLOCK].T >= cosine - 1e-12)
                 x, y = x + i, y + j
-                x, y = x[x < y], y[x < y]
+                new = (x < y) & ((side[x] == 0) | (side[x] != side[y]))
+                x, y = x[new], y[new]
                 exact = np.concatenate([(unit[x[c:c + 65536]] * unit[y[c:c + 65536]]).sum(1)
                                         for c in range(0, len(x), 65536)] or [np.zeros(0)]) >= cosine
                 x, y = x[exact], y[exact]
@@ -144,16 +194,22 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, missed: flo
     rows = rows.withColumn("k", F.when(fine, F.xxhash64("label", "v")))
     classes = rows.where("k is not null").groupBy("k").agg(
         F.first("label").alias("label"), F.count("*").alias("copies"), F.first("v").alias("v"), F.min("id").alias("least"))
-    largest = rows.where("k is not null").groupBy("label").agg(F.approx_count_distinct("k", 0.02).alias("n")).agg(
-        F.max("n")).first()[0]
+    largest, total = rows.where("k is not null").groupBy("label").agg(F.approx_count_distinct("k", 0.02).alias("n")).agg(
+        F.max("n"), F.sum("n")).first()
     sample = rows.where("k is not null").select(F.size("v")).first()
     if sample is None:
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
                            F.lit(True).alias("kept"))
     shape = table_shape(largest, cosine, missed)
-    layout = Layout(bucket="u8", table="i4", vector="i8", copies="i8", values=f"V{sample[0] * int(kind[1])}")
-    hashed = classes.select("k", "label", "copies", "v").mapInArrow(
-        task_function(_hash, layout, kind, shape, parts), layout.ddl)
+    layout = Layout(bucket="u8", table="i4", side="i1", vector="i8", copies="i8", values=f"V{sample[0] * int(kind[1])}")
+    hashable = classes.select("k", "label", "copies", "v")
+    cell_rows = max(CELL_ROWS, 2 * total * shape[1] // MOST_CUT)
+    large = exchange(hashable.mapInArrow(task_function(_count, shape, parts), SIZES.ddl), parts).mapInArrow(
+        task_function(_large, cell_rows), "bucket long, n long").toArrow()
+    bucket, n = large["bucket"].to_numpy().view(np.uint64), large["n"].to_numpy()
+    order = np.argsort(bucket)
+    cut = spark.sparkContext.broadcast((bucket[order], -(-n[order] // cell_rows)))
+    hashed = hashable.mapInArrow(task_function(_hash, layout, kind, shape, parts, cut), layout.ddl)
     found = reliable(exchange(hashed, parts).mapInArrow(
         task_function(_compare, layout, kind, shape, cosine), "a long, b long, links long"))
     links = found.where("links > 0").groupBy("a").agg(F.sum("links").alias("links"))

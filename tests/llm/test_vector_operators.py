@@ -20,7 +20,9 @@ def rows():
     return made + [(1000 + i, v, 1) for i, v in enumerate(odd)] + [(2000, made[0][1], None), (None, made[1][1], 1)]
 
 
-def test_links_match_all_pairs(spark, rows):
+@pytest.mark.parametrize("cell_rows", [vector_dedup.CELL_ROWS, 7])
+def test_links_match_all_pairs(spark, rows, cell_rows, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", cell_rows)  # 7 cuts the larger buckets into blocks
     fine = [r for r in rows if r[1] and r[2] is not None and None not in r[1] and np.isfinite(r[1]).all() and any(r[1])]
     unit = np.array([r[1] for r in fine], np.float64)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
