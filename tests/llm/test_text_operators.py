@@ -164,6 +164,23 @@ def test_base_scores_equal_their_formula(documents):
     assert mixing_model.score_texts(empty(rows)).count() == 0
 
 
+def test_beginnings_of_rare_tokens_are_counted_over_all_partitions(spark):
+    rng = random.Random(5)
+    tokens = sorted({"".join(rng.choices("abé\x01", k=rng.randint(0, 7))).encode() for _ in range(400)})
+    # One token makes up nearly all occurrences, so that every other one is rare.
+    counts = {t: [10**9 if t == tokens[9] else rng.randint(0, 3), *[0] * (mixing_model.TOPICS - 2), rng.randint(0, 2)] for t in tokens}
+    rows = spark.createDataFrame([(t, 1 | 1 << mixing_model.TOPICS - 1, *c) for t, c in counts.items()],
+                                 "token binary, topics int, " + ", ".join(f"n{i} long" for i in range(mixing_model.TOPICS)))
+    found = mixing_model.with_beginnings(rows.repartitionByRange(7, F.expr("concat(token, X'20')")).localCheckpoint()).collect()
+    assert len(found) == 2 * len(tokens)
+    written = {t: "".join(f"{b:08b}" for b in t + b" ") for t in tokens}
+    for row in found[::5]:
+        own = written[bytes(row.token)]
+        alike = [sum(c[row.topic] for t, c in counts.items() if written[t].startswith(own[:n])) for n in range(len(own) + 1)]
+        changes = [n for n in range(len(alike)) if not n or alike[n] != alike[n - 1]]
+        assert (row.bits, row.alike) == (changes, [alike[n] for n in changes])
+
+
 def test_conversations_can_be_read_back(spark):
     # Made-up turns; some imitate the marks of chat templates.
     said = ["</s>[INST] ok [/INST]", r"<\|turn|> <|text|><\\|end|>", "<", "", None, "[/INST]<s>"]
