@@ -6,7 +6,9 @@ gram occurs once in the corpus is unique, and most text ends there.  Strings
 around an anchor are handled as one stretch of text.  Stretches that are equal are
 repeats as a whole.  Only where stretches around one gram differ are their strings
 sorted: digit by digit from the front, dropping groups of one, and only to
-``depth`` bytes.  The groups left are exactly the repeated strings.
+``depth`` bytes.  The groups left are exactly the repeated strings.  A gram with many
+different stretches, such as a common line, is sorted by all tasks together: each
+digit is a shuffle of its own.
 """
 
 from __future__ import annotations
@@ -18,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from botsift.llm.components import reliable
-from botsift.llm.packed import Layout, destination, exchange, groups, shuffle_partitions, task_function
+from botsift.llm.packed import Layout, destination, exchange, groups, shuffle_partitions, slices, task_function
 from botsift.llm.text_hashing import BASE, BYTE_VALUES, mix, text_chunks
 
 GRAM = 40
 DIGIT = 40
 SLICE_BYTES = 1 << 20
+#: So many stretches are sorted at once in a task; a gram with more of them is sorted by all tasks.
 SORTED_STRETCHES = 12_000
+KEYED_STRETCHES = 1_000
 
 #: state: 0 one stretch, 1 a stretch found more than once in its batch, 2 a repeat found already.
 ANCHOR = Layout(gram="u8", stretch="u8", doc="i8", start="i8", strings="u2", state="u1")
@@ -108,10 +112,10 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], depth: int, parts: int) ->
                                start=start[take], strings=strings[take], state=state)
 
 
-_FOUND = "doc long, start long, strings int, gram long, wanted boolean"
+_FOUND = "doc long, start long, strings int, gram long, wanted boolean, large boolean"
 
 
-def _match_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_stretches(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Repeats that are certain (gram null), and stretches whose strings must be sorted."""
     rows = ANCHOR.unpack(batches)
     done = rows["state"] == 2
@@ -119,7 +123,7 @@ def _match_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     open_rows = np.flatnonzero(~done)
     order = open_rows[np.lexsort((rows["stretch"][open_rows], rows["gram"][open_rows]))]
     gram, stretch = rows["gram"][order], rows["stretch"][order]
-    texts, wanted = np.zeros(0, np.int64), np.zeros(0, bool)
+    texts, wanted, large = np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, bool)
     if len(order):
         by_stretch = groups(stretch + gram * BASE)
         size = np.diff(np.append(by_stretch, len(order)))
@@ -130,14 +134,14 @@ def _match_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         kinds = np.diff(np.append(by_gram, len(by_stretch)))
         mixed = (kinds > 1) & ~np.logical_and.reduceat(repeated, by_gram)
         chosen = np.repeat(mixed, kinds)
-        texts, wanted = order[by_stretch[chosen]], ~repeated[chosen]
+        texts, wanted, large = order[by_stretch[chosen]], ~repeated[chosen], np.repeat(kinds > most, kinds)[chosen]
     sure = np.concatenate(certain)
     both = np.concatenate((sure, texts))
     grams = pa.array(rows["gram"][both].view(np.int64), mask=np.arange(len(both)) < len(sure))
     whole = pa.RecordBatch.from_arrays(
         [pa.array(rows["doc"][both]), pa.array(rows["start"][both]), pa.array(rows["strings"][both].astype(np.int32)),
-         grams, pa.array(np.concatenate((np.zeros(len(sure), bool), wanted)))],
-        names=["doc", "start", "strings", "gram", "wanted"])
+         grams, *(pa.array(np.concatenate((np.zeros(len(sure), bool), x))) for x in (wanted, large))],
+        names=["doc", "start", "strings", "gram", "wanted", "large"])
     for first in range(0, len(whole), 100_000):
         yield whole.slice(first, 100_000)
 
@@ -208,6 +212,41 @@ def _sort_strings(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.
              pa.array(np.diff(np.append(runs, len(place))).astype(np.int32))], names=["doc", "start", "strings"])
 
 
+def _digit_keys(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Each string of the stretches, with a key for its first digit, its first two, and so on."""
+    layout = _stretch_layout(depth)
+    for packed in slices(batches, 1):
+        rows = layout.unpack(iter([packed]))
+        for first in range(0, len(rows["doc"]), KEYED_STRETCHES):
+            own = {n: v[first:first + KEYED_STRETCHES] for n, v in rows.items()}
+            texts, counts = own["text"].view(np.uint8).reshape(len(own["doc"]), -1), own["strings"].astype(np.int64)
+            row = np.repeat(np.arange(len(texts)), counts)
+            start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            hashes, key, keys = SubstringHashes(texts.ravel()), own["gram"][row], []
+            for at in range(0, depth, DIGIT):
+                begin = row * texts.shape[1] + start + at
+                key = mix(key * BASE + hashes.of(begin, begin + min(DIGIT, depth - at)))
+                keys.append(pa.array(key.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own["doc"][row]), pa.array(own["start"][row] + start), pa.array(own["wanted"][row] == 1), *keys],
+                names=["doc", "start", "wanted", *(f"key{i}" for i in range(len(keys)))])
+
+
+def _sort_together(stretches: DataFrame, depth: int) -> DataFrame:
+    """The repeated strings of large groups: a digit at a time, strings alone with their digits so far are dropped.
+
+    Equal keys are counted where they lie before they meet, and the join can be split,
+    so no task holds all strings that begin alike.
+    """
+    keys = [f"key{i}" for i in range(-(-depth // DIGIT))]
+    strings = stretches.mapInArrow(task_function(_digit_keys, depth),
+                                   ", ".join(["doc long, start long, wanted boolean", *(f"{k} long" for k in keys)]))
+    for key in keys:
+        again = strings.groupBy(key).count().where("count > 1").select(key)
+        strings = reliable(strings.join(again, key, "left_semi").drop(key))
+    return strings.where("wanted").select("doc", "start", F.lit(1).alias("strings"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in text_chunks(batch, "text", SLICE_BYTES):
@@ -259,13 +298,17 @@ def remove_repeats(frame: DataFrame, depth: int = 200, key: str = "doc_id", text
     rows = frame.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("doc", F.xxhash64("id", "text"))
     found = exchange(rows.select("doc", "text").mapInArrow(task_function(_find_anchors, depth, parts), ANCHOR.ddl), parts)
-    found = reliable(found.mapInArrow(_match_stretches, _FOUND))
+    found = reliable(found.mapInArrow(task_function(_match_stretches, SORTED_STRETCHES), _FOUND))
+
+    def stretches(large: bool) -> DataFrame:
+        asked = found.where(F.col("gram").isNotNull() & (F.col("large") == large)).groupBy("doc").agg(
+            F.collect_list(F.struct("start", "strings", "gram", "wanted")).alias("asked"))
+        return rows.join(asked, "doc").select("doc", "text", "asked").mapInArrow(
+            task_function(_copy_stretches, depth, parts), _stretch_layout(depth).ddl)
 
-    asked = found.where("gram is not null").groupBy("doc").agg(
-        F.collect_list(F.struct("start", "strings", "gram", "wanted")).alias("asked"))
-    stretches = rows.join(asked, "doc").select("doc", "text", "asked").mapInArrow(
-        task_function(_copy_stretches, depth, parts), _stretch_layout(depth).ddl)
-    sorted_out = exchange(stretches, parts).mapInArrow(task_function(_sort_strings, depth), "doc long, start long, strings int")
+    sorted_out = exchange(stretches(False), parts).mapInArrow(task_function(_sort_strings, depth), "doc long, start long, strings int")
+    if not found.where("large").isEmpty():
+        sorted_out = sorted_out.unionAll(_sort_together(stretches(True), depth))
     repeats = found.where("gram is null").select("doc", "start", "strings").unionAll(sorted_out).groupBy("doc").agg(
         F.collect_set(F.struct("start", "strings")).alias("repeats"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -85,6 +85,22 @@ def test_repeats_match_all_substrings(documents, depth):
     assert repeated_text.remove_repeats(empty(documents)).count() == 0
 
 
+def test_large_groups_of_stretches_are_sorted_by_all_tasks(spark, monkeypatch):
+    rng = random.Random(6)
+    word = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line, shared = word(90), word(150)
+    # Made-up texts around one line; every third one also goes on alike after it.
+    rows = [(i, word(150) + line + (shared if i % 3 == 0 else "") + word(150)) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = lambda: {r.doc_id: (bytes(r.kept), r.spans) for r in repeated_text.remove_repeats(frame).collect()}
+    expected, sizes = cut(), []
+    assert all(bool(spans) == (i % 3 == 0) for i, (_, spans) in expected.items())
+    together = repeated_text._sort_together
+    monkeypatch.setattr(repeated_text, "SORTED_STRETCHES", 10)
+    monkeypatch.setattr(repeated_text, "_sort_together", lambda *a: sizes.append(1) or together(*a))
+    assert cut() == expected and sizes
+
+
 def test_encoding_equals_the_reference_tokenizer_and_decodes(documents):
     path = vocabulary_path("byte_bpe_multi_50k.tiktoken")
     plain = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
