@@ -280,8 +280,17 @@ def _cut(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBat
 
 
 def whole_characters(kept: Column) -> Column:
-    """Bytes as text, without the parts of characters that a cut has left."""
-    return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("\ufffd"), F.lit(""))
+    """Bytes as text, without the parts of characters that a cut has left.
+
+    Those become U+FFFD and are dropped; U+FFFD in the text itself is written otherwise meanwhile.
+    """
+    text = kept.cast("string")
+    for old, new in (("\x01", "\x01a"), ("\ufffd", "\x01b")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.make_valid_utf8(text)
+    for old, new in (("\ufffd", ""), ("\x01b", "\ufffd"), ("\x01a", "\x01")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def remove_repeats(frame: DataFrame, depth: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:

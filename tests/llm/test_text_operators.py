@@ -101,6 +101,14 @@ def test_large_groups_of_stretches_are_sorted_by_all_tasks(spark, monkeypatch):
     assert cut() == expected and sizes
 
 
+def test_only_characters_cut_in_half_are_dropped(spark):
+    # Made-up bytes: replacement characters of the text itself, control characters, and halves of characters.
+    whole = "a\ufffdb\x01b\x01a\x01\ufffd é"
+    rows = [(whole.encode(),), ("é".encode()[1:] + whole.encode() + "€".encode()[:2],)]
+    found = spark.createDataFrame(rows, "kept binary").repartition(2).select(repeated_text.whole_characters(F.col("kept")).alias("text"))
+    assert [r.text for r in found.collect()] == [whole, whole]
+
+
 def test_encoding_equals_the_reference_tokenizer_and_decodes(documents):
     path = vocabulary_path("byte_bpe_multi_50k.tiktoken")
     plain = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
