@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from botsift.llm import (byte_bpe, language_id, mixing_model, packing, repeated_text, shingle_join, token_counts,
-                         vector_dedup, vector_search)
+from botsift.llm import (byte_bpe, language_id, mixing_model, packing, repeated_text, shingle_join,
+                         token_alignment, token_counts, vector_dedup, vector_search)
 from botsift.llm.byte_tokens import vocabulary_path
 from botsift.sources.tables import read_table
 
@@ -81,3 +81,11 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = repeated_text.remove_repeats(read_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_vocabulary_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how common those overlaps are."""
+    aligned = token_alignment.align_vocabularies(
+        read_table(spark, sf_dir, "documents"), vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir),
+        vocabulary_path("piece_bpe_32k.model", tokenizer_dir), keep_groups=False)
+    return aligned.select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
