@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from botsift.llm import (byte_bpe, language_id, mixing_model, packing, repeated_text, shingle_join,
-                         token_alignment, token_counts, vector_dedup, vector_search)
+                         token_alignment, token_counts, toxicity, vector_dedup, vector_search)
 from botsift.llm.byte_tokens import vocabulary_path
 from botsift.sources.tables import read_table
 
@@ -89,3 +89,17 @@ def document_vocabulary_alignment(spark: SparkSession, sf_dir: str, tokenizer_di
         read_table(spark, sf_dir, "documents"), vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir),
         vocabulary_path("piece_bpe_32k.model", tokenizer_dir), keep_groups=False)
     return aligned.select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them.
+
+    Returns doc_id, held_out, score and predicted.  Documents without an id are neither held
+    out nor learned from.
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(fold(F.col("doc_id"), 5) != 0)
+    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
