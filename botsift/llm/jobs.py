@@ -99,7 +99,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     documents = read_table(spark, sf_dir, "documents")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(fold(F.col("doc_id"), 5) != 0)
-    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(documents, labels)
     held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

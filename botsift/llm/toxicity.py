@@ -246,26 +246,32 @@ class ToxicityModel:
         return np.where(np.bincount(text, minlength=len(rows)) > 0, _sigmoid(rows @ self.last), 0.0)
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel | None:
-    """Learn from rows with a text and a ``label`` of 0 or 1; None unless there are both.
+def fit_toxicity(frame: DataFrame, labels: DataFrame, key: str = "doc_id", column: str = "text",
+                 label: str = "toxic") -> ToxicityModel | None:
+    """Learn from the texts of ``frame`` that have a ``label`` of 0 or 1 in ``labels``; None unless there are both.
 
-    The sample is bounded: about SAMPLE_TEXTS different texts of each label, picked by a hash
-    of the text.  Texts of more than SAMPLE_CHARACTERS aren't learned from.
+    The sample is bounded: about SAMPLE_TEXTS labelled keys of each label, picked by a hash of
+    the key, so only those few keys meet the texts.  Null keys, texts without words and texts
+    of more than SAMPLE_CHARACTERS aren't learned from; equal texts of one label count once.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
-        F.col("label").isin(0, 1) & F.col("text").rlike(r"[^\x20\x09-\x0D]") & (F.length("text") <= SAMPLE_CHARACTERS))
-    number = F.xxhash64("text")
-    counts = {r.label: r.n for r in rows.groupBy("label").agg(F.approx_count_distinct(number).alias("n")).collect()}
+    rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where(
+        F.col("label").isin(0, 1) & F.col("key").isNotNull())
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
     scale = 1 << 30
     shares = F.when(F.col("label") == 1, min(scale, scale * SAMPLE_TEXTS // counts[1])).otherwise(
         min(scale, scale * SAMPLE_TEXTS // counts[0]))
-    picked = rows.where(F.pmod(number, F.lit(scale)) < shares).distinct().limit(4 * SAMPLE_TEXTS).toPandas()
+    chosen = rows.where(F.pmod(F.xxhash64("key"), F.lit(scale)) < shares).distinct().limit(4 * SAMPLE_TEXTS)
+    texts = frame.select(F.col(key).alias("key"), F.col(column).cast("string").alias("text")).where(
+        F.col("text").rlike(r"[^\x20\x09-\x0D]") & (F.length("text") <= SAMPLE_CHARACTERS))
+    picked = texts.join(F.broadcast(chosen), "key").select("label", "text").distinct().limit(4 * SAMPLE_TEXTS).toPandas()
+    if picked["label"].nunique() < 2:
+        return None
     picked = picked.sort_values(["label", "text"])
-    texts = [t.encode() for t in picked["text"]]
+    found = [t.encode() for t in picked["text"]]
     model = ToxicityModel()
-    model.fit(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), picked["label"].to_numpy())
+    model.fit(np.frombuffer(b"".join(found), np.uint8), np.cumsum([0, *map(len, found)]), picked["label"].to_numpy())
     return model
 
 

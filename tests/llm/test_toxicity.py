@@ -89,7 +89,7 @@ def rows():
 
 def test_held_out_texts_are_told_apart(spark, rows):
     labelled = spark.createDataFrame([r for r in rows if r[0] % 5] + [(-1, None, 1), (-2, "zonk", None)], "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(labelled)
+    model = toxicity.fit_toxicity(labelled, labelled)
     asked = [r for r in rows if r[0] % 5 == 0] + [(1000, None, 0), (1001, " \n", 0), (None, "ab", 0), (1002, "ab " * 50_000, 0),
                                                   (1003, "ab " * 50_000 + " zonk zonk Blarg " + "ab " * 50_000, 1)]
     frame = spark.createDataFrame(asked, "doc_id long, text string, Score int").repartition(3)
@@ -105,5 +105,5 @@ def test_held_out_texts_are_told_apart(spark, rows):
 
 def test_without_both_labels_nothing_is_toxic(spark, rows):
     clean = spark.createDataFrame([r for r in rows if not r[2]], "doc_id long, text string, toxic int")
-    assert toxicity.fit_toxicity(clean) is None
+    assert toxicity.fit_toxicity(clean, clean) is None
     assert toxicity.score_toxicity(clean, None).where("score > 0").count() == 0
