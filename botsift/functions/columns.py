@@ -26,6 +26,17 @@ def safe_corr(x: str | Column, y: str | Column) -> Column:
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
+def json_value(text: Column) -> Column:
+    """The VARIANT of a text that holds one JSON value and nothing else; NULL otherwise.
+
+    Spark's JSON functions stop after the first value.  A text with more behind it can't be
+    both the only element of an array and the only field of an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(field, "$.value", "variant"))
+
+
 def is_uuid_v4(c: Column) -> Column:
     return F.coalesce(c.rlike(UUID_V4_PATTERN), F.lit(False))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from botsift.operators import analysis, dialogs
-from botsift.session import work_path
+from botsift.session import fresh_path
 from botsift.sources.sinks import write_object_store, write_parquet
 from botsift.sources.tables import read_table
 
@@ -86,17 +86,17 @@ def corpus_report(spark: SparkSession, base_dir: str, pattern: str = analysis.DE
                   null_text: str = "count", output_dir: str | None = None,
                   publish_uri: str | None = None) -> DataFrame:
     """The one-row corpus report, written as ``dialog_report.parquet``
-    (replacing an older one) and published to an object store under the
+    (replacing an older one in ``output_dir``, by default a folder of its own) and published to an object store under the
     same base name; returns the written table."""
     report = analysis.analyze_dialogs(read_table(spark, base_dir, "chat_messages"),
                                       read_table(spark, base_dir, "participant_labels"),
                                       pattern=pattern, null_text=null_text)
     name = "dialog_report" if null_text == "count" else "dialog_report_nonnull_text"
-    output_dir = output_dir or work_path(spark, "reports")
+    output_dir = output_dir or fresh_path(spark, "reports")
     write_parquet(report, output_dir, name)
     written = spark.read.parquet(f"{output_dir}/{name}.parquet")
     if publish_uri is not None or null_text == "count":
-        write_object_store(written, publish_uri or work_path(spark, "bucket"), f"{name}.parquet")
+        write_object_store(written, publish_uri or fresh_path(spark, "bucket"), f"{name}.parquet")
     return written
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsift.functions.columns import UUID_V4_PATTERN
+from botsift.functions.columns import UUID_V4_PATTERN, json_value
 
 # An integer written as a JSON string: optional sign, then digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -24,14 +24,13 @@ _INT_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add ``valid``, ``error`` and the parsed fields of each request body.
 
-    Valid: a JSON object whose ``text`` is a JSON string, whose ``id`` and
+    Valid: a JSON object, with nothing behind it, whose ``text`` is a JSON string, whose ``id`` and
     ``dialog_id`` are strings holding a version-4 UUID (any case) and whose
     ``participant_index`` is a JSON integer or a string holding one, within bigint.  Valid
     rows carry text unchanged, ids in lower case and the index as bigint;
     invalid rows carry NULLs and the first failed check in ``error``.
     """
-    v = F.try_parse_json(F.col(body))
-    df = requests.withColumn("_v", v)
+    df = requests.withColumn("_v", json_value(F.col(body)))
     v = F.col("_v")
 
     def kind(path: str) -> Column:

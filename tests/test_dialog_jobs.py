@@ -27,3 +27,10 @@ CASES = [
 def test_job_matches_reference_sql(spark, job, reference, scale, request):
     base = request.getfixturevalue(scale)
     assert_same(job(spark, base), reference, base)
+
+
+def test_reports_on_two_folders_stay_readable(spark, odd, sf0001):
+    first = jobs.corpus_report(spark, odd)
+    before = first.collect()
+    second = jobs.corpus_report(spark, sf0001).collect()
+    assert first.collect() == before != second

@@ -24,6 +24,17 @@ def test_a_dialog_without_a_list_quarantines_its_file(spark):
     assert [r.reason is None for r in parse_bodies(rows).orderBy("dump_id").collect()] == [True, False, False, False]
 
 
+def test_text_behind_an_object_makes_it_invalid(spark):
+    request = json.dumps({"text": "hi", "dialog_id": ID, "id": ID, "participant_index": 1})
+    dump = json.dumps({"a": [{"participant_index": 1, "text": "hi"}]})
+    for body, read in ((request, lambda f: [r.valid for r in validate_requests(f).orderBy("request_seq").collect()]),
+                       (dump, lambda f: [r.reason is None for r in parse_bodies(f).orderBy("dump_id").collect()])):
+        bodies = [body, f" {body}\n", body + " more", body + body, f"{body},{body}", body + "]", body + "}", body + '] }]',
+                  body + ",", body.replace('"', "'"), "", "null", f"[{body}]"]
+        rows = spark.createDataFrame([(i, i, b) for i, b in enumerate(bodies)], "request_seq long, dump_id long, body string")
+        assert read(rows) == [True, True] + [False] * 11
+
+
 def test_metrics_of_no_rows(spark):
     assert evaluate(spark.createDataFrame([], "split string, y long, p double")).count() == 0
 
