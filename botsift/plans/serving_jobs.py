@@ -8,7 +8,9 @@ neither, requests are still answered, with 0.0 and ``scored`` false.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift.functions.columns import PARTICIPANT_KEY
@@ -31,7 +33,20 @@ def load_serving_model(spark: SparkSession, base_dir: str | None, name: str | No
                        appended_dir: str | None = None) -> BotModel | TermModel | None:
     """The model that ``registry_jobs.serving_model`` picks, or None when its
     version was never saved."""
-    chosen = registry_jobs.serving_model(spark, base_dir, name, False, appended_dir).collect()[0]
+    return _load_version(spark, base_dir, _chosen_version(spark, base_dir, name, appended_dir), appended_dir)
+
+
+def _chosen_version(spark: SparkSession, base_dir: str | None, name: str | None, appended_dir: str | None) -> Row:
+    return registry_jobs.serving_model(spark, base_dir, name, False, appended_dir).collect()[0]
+
+
+def text_score_store(scores_dir: str, version: Row) -> str:
+    """Where the text scores of one model version are kept: a new version starts with none."""
+    return f"{scores_dir}/{version['name']}/{version['version']}"
+
+
+def _load_version(spark: SparkSession, base_dir: str | None, chosen: Row, appended_dir: str | None
+                  ) -> BotModel | TermModel | None:
     if appended_dir is not None:
         path = tracking.model_path(spark, chosen["name"], chosen["version"], appended_dir)
         if _exists(spark, f"{path}/meta"):
@@ -69,31 +84,38 @@ def request_stream_log_watermarked(spark: SparkSession, base_dir: str, delay: st
 
 
 def request_stream_scores(spark: SparkSession, base_dir: str, output_dir: str | None = None,
-                          appended_dir: str | None = None) -> DataFrame:
-    """Predictions of the streaming scorer over the request table."""
+                          appended_dir: str | None = None, scores_dir: str | None = None) -> DataFrame:
+    """Predictions of the streaming scorer over the request table.
+
+    Jobs given the same ``scores_dir`` score a text once for each model version."""
     out = output_dir or fresh_path(spark, "serving")
-    model = load_serving_model(spark, base_dir, appended_dir=appended_dir)
-    queries.score_requests(spark, base_dir, out, f"{out}/_checkpoint", model, file_pattern=REQUEST_FILES)
+    version = _chosen_version(spark, base_dir, None, appended_dir)
+    queries.score_requests(spark, base_dir, out, f"{out}/_checkpoint",
+                           _load_version(spark, base_dir, version, appended_dir), file_pattern=REQUEST_FILES,
+                           store=text_score_store(scores_dir or f"{out}/texts", version))
     return spark.read.parquet(f"{out}/predictions").select(*queries.PREDICTION_COLUMNS)
 
 
 def distinct_text_scores(spark: SparkSession, base_dir: str, output_dir: str | None = None,
-                         appended_dir: str | None = None) -> DataFrame:
+                         appended_dir: str | None = None, scores_dir: str | None = None) -> DataFrame:
     """Each distinct valid request text with its request count and bot
     probability (scored once); every valid request gets that probability,
-    written to ``<output_dir>/requests``."""
-    model = load_serving_model(spark, base_dir, appended_dir=appended_dir)
+    written to ``<output_dir>/requests``.  Texts whose score this model version
+    has left in ``scores_dir`` aren't scored again."""
+    out = output_dir or fresh_path(spark, "distinct_texts")
+    version = _chosen_version(spark, base_dir, None, appended_dir)
+    model = _load_version(spark, base_dir, version, appended_dir)
     valid = rq.valid_requests(read_table(spark, base_dir, "message_requests"))
     counts = valid.groupBy("text").agg(F.count(F.lit(1)).cast("bigint").alias("num_requests"))
     if model is None:
         scored = counts.withColumn("is_bot_probability", F.lit(0.0))
     else:
         scored = counts.withColumn("text_hash", queries.text_hash()) \
-            .join(queries.score_text_table(model, counts), "text_hash", "left").drop("text_hash")
-    out = output_dir or fresh_path(spark, "distinct_texts")
+            .join(queries.kept_text_scores(model, counts, text_score_store(scores_dir or f"{out}/scores", version),
+                                           uuid.uuid4().hex), "text_hash", "left").drop("text_hash")
     scored.write.mode("overwrite").parquet(f"{out}/texts")
     scored = spark.read.parquet(f"{out}/texts")
-    by_hash = scored.select(queries.text_hash(), "is_bot_probability")
+    by_hash = scored.select(queries.text_hash(), "is_bot_probability").hint("rebalance")
     valid.withColumn("text_hash", queries.text_hash()).join(by_hash, "text_hash", "left").drop("text_hash") \
          .write.mode("overwrite").parquet(f"{out}/requests")
     return scored.select("text", "num_requests", "is_bot_probability")

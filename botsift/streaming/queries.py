@@ -6,23 +6,26 @@ left off.  Micro-batch sinks write each batch into its own folder
 ``batch=<id>`` with overwrite, so a batch replayed after a failure replaces
 its earlier attempt instead of adding to it.
 
-* ``log_requests`` keeps the first arrival of every message id exactly: a
-  batch's new ids are anti-joined against the ids already logged.  The
-  state is the log table itself (durable, shuffled like any join), not an
-  in-memory state store.
-* ``log_requests_watermarked`` compares a batch only with messages logged up
-  to ``delay`` of event time before it, so a very late duplicate can be
-  logged twice; no message is dropped for being late.
+* ``log_requests`` keeps the first arrival of every message id exactly.  The ids
+  seen so far are in Spark's state store (on disk, by RocksDB), so a batch never
+  reads what earlier ones have logged.
+* ``log_requests_watermarked`` forgets ids after a delay of event time, which
+  bounds the state.  A request later than that can be missing, and a repeat later
+  than that can be logged again.
 * ``score_requests`` validates, quarantines and scores every request with a
-  model resolved and loaded once when the query starts.
+  model resolved and loaded once when the query starts.  Scores are kept by text,
+  so a text that came in an earlier batch isn't scored again.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from botsift.functions.columns import PARTICIPANT_KEY
 from botsift.plans.registry_jobs import _exists
@@ -32,6 +35,11 @@ log = logging.getLogger(__name__)
 
 REQUEST_SCHEMA = "request_seq bigint, received_at timestamp, body string"
 LOG_SCHEMA = "id string, text string, dialog_id string, participant_index bigint, created_at timestamp, request_seq bigint"
+#: Log rows as the state function returns them, with the time in microseconds.
+LOGGED_COLUMNS = ["id", "text", "dialog_id", "participant_index", "created_us", "request_seq"]
+LOGGED_SCHEMA = "id string, text string, dialog_id string, participant_index bigint, created_us bigint, request_seq bigint"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PREDICTION_COLUMNS = ["request_seq", "id", "message_id", "dialog_id", "participant_index",
                       "is_bot_probability", "scored"]
 
@@ -65,39 +73,68 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 
 # ---- message log ------------------------------------------------------------
+def _first_of_id(key, frames, state):
+    """The request of smallest request_seq, once for each id that has no state yet."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(list(frames))
+    if not state.exists:
+        state.update((int(rows["created_us"].min()),))
+        yield rows.nsmallest(1, "request_seq")[LOGGED_COLUMNS]
+
+
+def _first_of_id_within(delay_us: int):
+    """As ``_first_of_id``, but forgetting an id when event time is ``delay_us`` past its first request."""
+    def first(key, frames, state):
+        known = state.exists
+        yield from _first_of_id(key, frames, state)
+        if state.exists and not known:
+            state.setTimeoutTimestamp((state.get[0] + delay_us) // 1000 + 1)
+    return first
+
+
+def new_messages(requests: DataFrame, delay: str | None = None) -> DataFrame:
+    """The first valid request of each id in a stream, kept apart by Spark's state store.
+
+    Without a ``delay`` every id is remembered.  With one (such as "2 hours"), requests further
+    behind the newest one are left out and ids are forgotten once they are that old, which
+    bounds the state.  Either way a batch costs what its own requests cost.
+    """
+    valid = rq.valid_requests(requests)
+    timeout, first = GroupStateTimeout.NoTimeout, _first_of_id
+    if delay is not None:
+        valid = valid.withWatermark("received_at", delay)
+        span = requests.sparkSession.sql(f"SELECT unix_micros(timestamp_seconds(0) + INTERVAL {delay})").collect()[0][0]
+        timeout, first = GroupStateTimeout.EventTimeTimeout, _first_of_id_within(span)
+    logged = valid.withColumn("created_us", F.unix_micros("received_at")).groupBy("id").applyInPandasWithState(
+        first, LOGGED_SCHEMA, "first_us bigint", "append", timeout)
+    return logged.withColumn("created_at", F.timestamp_micros("created_us")).select(
+        *rq.LOG_COLUMNS, "request_seq")
+
+
 def log_requests(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 file_pattern: str | None = None):
+                 file_pattern: str | None = None, delay: str | None = None):
     """Append valid requests to the message log at ``log_path``, keeping the
-    first arrival (smallest request_seq) of each lower-cased id."""
+    first arrival (smallest request_seq) of each lower-cased id; ``delay`` as in ``new_messages``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = rq.message_log(batch)
-        earlier = _earlier_batches(batch.sparkSession, log_path, batch_id)
-        if earlier is not None:
-            first = first.join(earlier.select("id"), "id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
-    stream = request_stream(spark, source, max_files_per_trigger, file_pattern)
-    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    new = new_messages(request_stream(spark, source, max_files_per_trigger, file_pattern), delay)
+    before = spark.conf.get(STATE_STORE_SETTING, None)
+    spark.conf.set(STATE_STORE_SETTING, STATE_STORE)
+    try:
+        return _run(new.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, available_now)
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING) if before is None else spark.conf.set(STATE_STORE_SETTING, before)
 
 
 def log_requests_watermarked(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                              delay: str = "2 hours", max_files_per_trigger: int | None = None,
                              available_now: bool = True, file_pattern: str | None = None):
-    """Message log with bounded state: an id is a repeat if it was logged up to
-    ``delay`` (an interval such as "2 hours") before the batch's earliest message."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = rq.message_log(batch)
-        earlier = _earlier_batches(batch.sparkSession, log_path, batch_id)
-        if earlier is not None:
-            since = batch.agg((F.min("received_at") - F.expr(f"INTERVAL {delay}")).alias("t")).collect()[0]["t"]
-            if since is not None:
-                earlier = earlier.filter(F.col("created_at") >= F.lit(since))
-            first = first.join(earlier.select("id"), "id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
-
-    stream = request_stream(spark, source, max_files_per_trigger, file_pattern)
-    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    """Message log with bounded state: see ``delay`` in ``new_messages``."""
+    return log_requests(spark, source, log_path, checkpoint, max_files_per_trigger, available_now, file_pattern, delay)
 
 
 # ---- participants -----------------------------------------------------------
@@ -161,20 +198,43 @@ def text_hash(text: str = "text") -> Column:
 def score_text_table(model, texts: DataFrame) -> DataFrame:
     """(text_hash, is_bot_probability) for each distinct text, scored once.
 
-    Terms are grouped by the hash, so they never carry the text they are from.
+    Terms are grouped by the hash, so they never carry the text they are from.  The result is
+    rebalanced: only where both sides of a join are shuffled does adaptive execution split a
+    text that very many messages repeat.
     """
-    return model.score_texts(texts.select(text_hash(), "text").distinct(), ["text_hash"], "text")
+    return model.score_texts(texts.select(text_hash(), "text").distinct(), ["text_hash"], "text").hint("rebalance")
+
+
+TEXT_SCORE_SCHEMA = "text_hash string, is_bot_probability double"
 
 
-def predictions(parsed_valid: DataFrame, model) -> DataFrame:
-    """One prediction per valid request; 0.0 and ``scored`` false without a
-    model.  Each distinct text of the batch is scored once."""
+def kept_text_scores(model, texts: DataFrame, store: str, batch: str) -> DataFrame:
+    """As ``score_text_table``, but scoring only texts that no other batch has left in ``store``.
+
+    ``store`` is a folder of one model version's scores.  The scores of new texts are written to
+    its part ``batch``, which a repeated attempt replaces.
+    """
+    spark = texts.sparkSession
+    wanted = texts.select(text_hash(), "text").distinct()
+    if _exists(spark, store):
+        others = spark.read.schema(f"{TEXT_SCORE_SCHEMA}, batch string").parquet(store).filter(F.col("batch") != batch)
+        wanted = wanted.join(others, "text_hash", "left_anti")
+    model.score_texts(wanted, ["text_hash"], "text").write.mode("overwrite").parquet(f"{store}/batch={batch}")
+    # Jobs that run at the same time may both have scored a text; their scores are equal.
+    return spark.read.schema(TEXT_SCORE_SCHEMA).parquet(store).groupBy("text_hash").agg(
+        F.max("is_bot_probability").alias("is_bot_probability")).hint("rebalance")
+
+
+def predictions(parsed_valid: DataFrame, model, store: str | None = None, batch: str = "0") -> DataFrame:
+    """One prediction per valid request; 0.0 and ``scored`` false without a model.
+
+    Each distinct text is scored once, and with a ``store`` only if no earlier batch did."""
     base = parsed_valid.select("request_seq", F.expr("uuid()").alias("id"), F.col("id").alias("message_id"),
                                "dialog_id", "participant_index", "text", text_hash())
     if model is None:
         return base.select(*PREDICTION_COLUMNS[:5], F.lit(0.0).alias("is_bot_probability"),
                            F.lit(False).alias("scored"))
-    scores = score_text_table(model, base)
+    scores = score_text_table(model, base) if store is None else kept_text_scores(model, base, store, batch)
     return base.join(scores, "text_hash", "left").select(
         *PREDICTION_COLUMNS[:5],
         F.coalesce(F.col("is_bot_probability"), F.lit(0.0)).alias("is_bot_probability"),
@@ -183,14 +243,17 @@ def predictions(parsed_valid: DataFrame, model) -> DataFrame:
 
 def score_requests(spark: SparkSession, source: str, output_dir: str, checkpoint: str, model=None,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                   file_pattern: str | None = None):
+                   file_pattern: str | None = None, store: str | None = None):
     """Validate and score a request stream.
 
     Writes ``<output_dir>/predictions`` and ``<output_dir>/quarantine``
     (request_seq, reason), one folder per micro-batch.  ``model`` is loaded
     once by the caller; if scoring a batch fails its rows get 0.0 and
-    ``scored`` false.
+    ``scored`` false.  ``store`` is the folder of this model version's text scores
+    (default: ``<output_dir>/texts``); queries that share it score a text once.
     """
+    own = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = rq.parse_requests(batch).persist()
         try:
@@ -199,7 +262,7 @@ def score_requests(spark: SparkSession, source: str, output_dir: str, checkpoint
             valid = parsed.filter(F.col("valid"))
             target = f"{output_dir}/predictions/batch={batch_id}"
             try:
-                predictions(valid, model).write.mode("overwrite").parquet(target)
+                predictions(valid, model, store or f"{output_dir}/texts", f"{own}-{batch_id}").write.mode("overwrite").parquet(target)
             except Exception as exc:
                 log.warning("scoring batch %s failed, writing unscored rows: %s", batch_id, exc)
                 predictions(valid, None).write.mode("overwrite").parquet(target)
