@@ -22,10 +22,8 @@ from __future__ import annotations
 import logging
 import uuid
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from botsift.functions.columns import PARTICIPANT_KEY
 from botsift.plans.registry_jobs import _exists
@@ -35,9 +33,8 @@ log = logging.getLogger(__name__)
 
 REQUEST_SCHEMA = "request_seq bigint, received_at timestamp, body string"
 LOG_SCHEMA = "id string, text string, dialog_id string, participant_index bigint, created_at timestamp, request_seq bigint"
-#: Log rows as the state function returns them, with the time in microseconds.
-LOGGED_COLUMNS = ["id", "text", "dialog_id", "participant_index", "created_us", "request_seq"]
-LOGGED_SCHEMA = "id string, text string, dialog_id string, participant_index bigint, created_us bigint, request_seq bigint"
+#: Length of the windows that a delay bounds the message log's state with, in delays.
+WINDOW_DELAYS = 3
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PREDICTION_COLUMNS = ["request_seq", "id", "message_id", "dialog_id", "participant_index",
@@ -73,59 +70,52 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 
 # ---- message log ------------------------------------------------------------
-def _first_of_id(key, frames, state):
-    """The request of smallest request_seq, once for each id that has no state yet."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(frames))
-    if not state.exists:
-        state.update((int(rows["created_us"].min()),))
-        yield rows.nsmallest(1, "request_seq")[LOGGED_COLUMNS]
-
-
-def _first_of_id_within(delay_us: int):
-    """As ``_first_of_id``, but forgetting an id when event time is ``delay_us`` past its first request."""
-    def first(key, frames, state):
-        known = state.exists
-        yield from _first_of_id(key, frames, state)
-        if state.exists and not known:
-            state.setTimeoutTimestamp((state.get[0] + delay_us) // 1000 + 1)
-    return first
-
-
-def new_messages(requests: DataFrame, delay: str | None = None) -> DataFrame:
-    """The first valid request of each id in a stream, kept apart by Spark's state store.
-
-    Without a ``delay`` every id is remembered.  With one (such as "2 hours"), requests further
-    behind the newest one are left out and ids are forgotten once they are that old, which
-    bounds the state.  Either way a batch costs what its own requests cost.
+def _first_requests(requests: DataFrame, delay: str | None) -> DataFrame:
+    """The request of smallest request_seq of each id so far, kept by Spark's state store.
+
+    ``first_seen`` and ``last_seen`` are the times of the first and the latest batch with the id.
+    With a ``delay``, ids are kept apart by windows of three delays that begin a delay after each
+    other, and a window's ids are forgotten once it is a delay behind the newest request.
     """
-    valid = rq.valid_requests(requests)
-    timeout, first = GroupStateTimeout.NoTimeout, _first_of_id
+    first = F.min_by(F.struct("text", "dialog_id", "participant_index", F.col("received_at").alias("created_at"),
+                              "request_seq"), "request_seq").alias("first")
+    seen = [F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen")]
+    valid = rq.valid_requests(requests).withColumn("batch_time", F.current_timestamp())
+    if delay is None:
+        return valid.groupBy("id").agg(first, *seen)
+    span = requests.sparkSession.sql(f"SELECT unix_micros(timestamp_seconds(0) + INTERVAL {delay})").collect()[0][0]
+    window = F.window("received_at", f"{WINDOW_DELAYS * span} microseconds", f"{span} microseconds")
+    return valid.withWatermark("received_at", delay).groupBy("id", window).agg(first, *seen)
+
+
+def _new_requests(seen: DataFrame, delay: str | None) -> DataFrame:
+    """Log rows of the ids that no earlier batch had, from one batch's rows of ``_first_requests``."""
+    new = seen.filter(F.col("first_seen") == F.col("last_seen"))
     if delay is not None:
-        valid = valid.withWatermark("received_at", delay)
-        span = requests.sparkSession.sql(f"SELECT unix_micros(timestamp_seconds(0) + INTERVAL {delay})").collect()[0][0]
-        timeout, first = GroupStateTimeout.EventTimeTimeout, _first_of_id_within(span)
-    logged = valid.withColumn("created_us", F.unix_micros("received_at")).groupBy("id").applyInPandasWithState(
-        first, LOGGED_SCHEMA, "first_us bigint", "append", timeout)
-    return logged.withColumn("created_at", F.timestamp_micros("created_us")).select(
-        *rq.LOG_COLUMNS, "request_seq")
+        # Requests up to two delays apart share a window, so a request that is first in all of its windows is new.
+        new = new.groupBy("id", "first").agg(F.count(F.lit(1)).alias("windows")).filter(F.col("windows") == WINDOW_DELAYS)
+        new = new.groupBy("id").agg(F.min_by("first", "first.request_seq").alias("first"))
+    return new.select("id", "first.*")
 
 
 def log_requests(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
                  file_pattern: str | None = None, delay: str | None = None):
     """Append valid requests to the message log at ``log_path``, keeping the
-    first arrival (smallest request_seq) of each lower-cased id; ``delay`` as in ``new_messages``."""
+    first arrival (smallest request_seq) of each lower-cased id.
+
+    Every id is remembered, unless a ``delay`` (such as "2 hours") bounds the state: then a
+    request further behind the newest one can be missing, and one whose id first came longer
+    ago can be logged again.  Either way a batch costs what its own requests cost.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        _new_requests(batch, delay).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
-    new = new_messages(request_stream(spark, source, max_files_per_trigger, file_pattern), delay)
+    first = _first_requests(request_stream(spark, source, max_files_per_trigger, file_pattern), delay)
     before = spark.conf.get(STATE_STORE_SETTING, None)
     spark.conf.set(STATE_STORE_SETTING, STATE_STORE)
     try:
-        return _run(new.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, available_now)
+        return _run(first.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
     finally:
         spark.conf.unset(STATE_STORE_SETTING) if before is None else spark.conf.set(STATE_STORE_SETTING, before)
 
@@ -133,7 +123,7 @@ def log_requests(spark: SparkSession, source: str, log_path: str, checkpoint: st
 def log_requests_watermarked(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                              delay: str = "2 hours", max_files_per_trigger: int | None = None,
                              available_now: bool = True, file_pattern: str | None = None):
-    """Message log with bounded state: see ``delay`` in ``new_messages``."""
+    """Message log with bounded state: see ``delay`` in ``log_requests``."""
     return log_requests(spark, source, log_path, checkpoint, max_files_per_trigger, available_now, file_pattern, delay)
 
 

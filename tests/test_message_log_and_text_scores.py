@@ -49,7 +49,8 @@ def test_a_delay_bounds_the_state(spark, tmp_path):
         write_requests(spark, tmp_path / "in", [part])
     rows = spark.read.parquet(log).collect()
     assert sorted((r.id, r.text) for r in rows) == sorted((message_id(i), "on time") for i in range(11))
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 8
+    # Each id is kept for three windows; 12 ids of 12 hours would be 36 rows.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 18
 
 
 class CountingModel:
