@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from botsift.functions.columns import PARTICIPANT_KEY
 from botsift.operators import text as tx
-from botsift.operators.logistic import fit_logistic
+from botsift.operators.logistic import fit_together
 
 log = logging.getLogger(__name__)
 
@@ -210,14 +210,6 @@ class BotModel:
                    meta.get("kernel"), meta.get("params"))
 
 
-def _fit_balanced(rows: DataFrame, weights: dict[int, float], n_features: int, c: float,
-                  max_iter: int, gtol: float):
-    wmap = F.create_map(*[x for k, w in weights.items() for x in (F.lit(k), F.lit(float(w)))])
-    data = rows.select("indices", "values", F.col("is_bot").alias("label"),
-                       wmap[F.col("is_bot")].alias("weight"))
-    return fit_logistic(data, n_features, c=c, max_iter=max_iter, gtol=gtol)
-
-
 @dataclass
 class TrainingFeatures:
     """Vocabulary and classifier input of one training set, shared by every
@@ -247,9 +239,17 @@ def fit_features(doc_terms: DataFrame, labels: DataFrame, min_df: int = tx.DEFAU
                             balanced_weights(labels), params, list(key))
 
 
-def fit_classifier(features: TrainingFeatures, kind: str = "logreg", c: float = DEFAULT_C, seed: int = 42,
-                   components: int = KERNEL_COMPONENTS, max_iter: int = MAX_ITER, gtol: float = GTOL) -> BotModel:
-    """Fit a class-balanced classifier over fitted training features."""
+@dataclass
+class ClassifierInput:
+    """A model without coefficients, and the rows that they are fitted on."""
+    model: BotModel
+    rows: DataFrame
+    num_inputs: int
+
+
+def classifier_input(features: TrainingFeatures, kind: str = "logreg", c: float = DEFAULT_C, seed: int = 42,
+                     components: int = KERNEL_COMPONENTS) -> ClassifierInput:
+    """Class-balanced rows (indices, values, label, weight) for a classifier over fitted features."""
     if kind not in MODEL_KINDS:
         raise ValueError(f"unknown model class {kind!r}; expected one of {MODEL_KINDS}")
     key, n_features = features.key, features.n_features
@@ -266,16 +266,30 @@ def fit_classifier(features: TrainingFeatures, kind: str = "logreg", c: float =
         model.kernel = fit_nystroem(tx.tfidf_arrays(features.train_terms, features.vocabulary, key,
                                                     params["max_features"]), key, gamma, components, seed)
         params.update({"kernel": "rbf", "gamma": gamma, "components": model.kernel["components"]})
+    weights = F.create_map(*[x for k, w in features.weights.items() for x in (F.lit(k), F.lit(float(w)))])
     rows = cut_lineage(model.feature_rows(features.labels, features.train_terms, key)
-                       .select("indices", "values", "is_bot"))
-    dim = n_features if kind == "logreg" else model.kernel["components"]
-    coef, intercept, info = _fit_balanced(rows, features.weights, dim, c, max_iter, gtol)
-    model.coef, model.intercept = coef, intercept
-    params.update({"iterations": int(info["iterations"]), "objective": float(info["objective"]),
-                   "converged": info["converged"]})
-    if not info["converged"]:
-        log.warning("the %s fit stopped after %s iterations before it converged", kind, info["iterations"])
-    return model
+                       .select("indices", "values", F.col("is_bot").alias("label"), weights[F.col("is_bot")].alias("weight")))
+    return ClassifierInput(model, rows, n_features if kind == "logreg" else model.kernel["components"])
+
+
+def fit_classifiers(inputs: list[ClassifierInput], c: float = DEFAULT_C, max_iter: int = MAX_ITER,
+                    gtol: float = GTOL) -> list[BotModel]:
+    """Fit the coefficients of several classifiers in the same passes."""
+    fitted = fit_together([(i.rows, i.num_inputs) for i in inputs], c=c, max_iter=max_iter, gtol=gtol)
+    for given, (coef, intercept, info) in zip(inputs, fitted):
+        model = given.model
+        model.coef, model.intercept = coef, intercept
+        model.params.update({"iterations": int(info["iterations"]), "objective": float(info["objective"]),
+                             "converged": info["converged"]})
+        if not info["converged"]:
+            log.warning("the %s fit stopped after %s iterations before it converged", model.kind, info["iterations"])
+    return [given.model for given in inputs]
+
+
+def fit_classifier(features: TrainingFeatures, kind: str = "logreg", c: float = DEFAULT_C, seed: int = 42,
+                   components: int = KERNEL_COMPONENTS, max_iter: int = MAX_ITER, gtol: float = GTOL) -> BotModel:
+    """Fit a class-balanced classifier over fitted training features."""
+    return fit_classifiers([classifier_input(features, kind, c, seed, components)], c, max_iter, gtol)[0]
 
 
 def fit_bot_model(doc_terms: DataFrame, labels: DataFrame, kind: str = "logreg", c: float = DEFAULT_C,

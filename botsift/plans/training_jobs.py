@@ -8,6 +8,7 @@ splits, fits and evaluates against that table.
 
 from __future__ import annotations
 
+import datetime
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -75,26 +76,19 @@ def _evaluate(model: models.BotModel, table: TrainingTable, parts: DataFrame) ->
     return result
 
 
-def fit_and_evaluate_classes(table: TrainingTable, labels: DataFrame, classes=("logreg",), seed: int = 42):
-    """Split once, fit the vocabulary on the train part once, then fit and
-    evaluate each classifier on those shared features (concurrently, as
-    independent Spark jobs).
+def _classifier_inputs(table: TrainingTable, labels: DataFrame, classes, seed: int) -> tuple[DataFrame, dict]:
+    """The split of ``labels``, and what each class is fitted on: they share the train part's vocabulary.
 
-    Returns ``{class: (model, metrics)}`` with metrics keyed ``train_*`` /
-    ``val_*``, or ``{class: error}`` for a class whose fit failed.
-    """
+    The value of a class that can't be prepared is its error."""
     parts = models.cut_lineage(split.stratified_split(labels, PARTICIPANT_KEY, "is_bot", seed))
     features = models.fit_features(table.doc_terms, parts.filter(F.col("split") == "train"))
-
-    def fit_one(kind):
+    inputs = {}
+    for kind in classes:
         try:
-            model = models.fit_classifier(features, kind, seed=seed)
-            return kind, (model, _evaluate(model, table, parts))
+            inputs[kind] = models.classifier_input(features, kind, seed=seed)
         except Exception as exc:
-            return kind, exc
-
-    with ThreadPoolExecutor(max_workers=max(1, len(classes))) as pool:
-        return dict(pool.map(fit_one, classes))
+            inputs[kind] = exc
+    return parts, inputs
 
 
 def fit_and_evaluate(table: TrainingTable, labels: DataFrame, model_class: str = "logreg",
@@ -103,10 +97,11 @@ def fit_and_evaluate(table: TrainingTable, labels: DataFrame, model_class: str =
 
     Returns ``(model, metrics)`` with metrics keyed ``train_*`` / ``val_*``.
     """
-    result = fit_and_evaluate_classes(table, labels, (model_class,), seed)[model_class]
-    if isinstance(result, Exception):
-        raise result
-    return result
+    parts, inputs = _classifier_inputs(table, labels, (model_class,), seed)
+    if isinstance(inputs[model_class], Exception):
+        raise inputs[model_class]
+    model = models.fit_classifiers([inputs[model_class]])[0]
+    return model, _evaluate(model, table, parts)
 
 
 def _run_params(num_estimates: int, consent_threshold: float, model_class: str) -> dict:
@@ -121,50 +116,79 @@ def _run_params(num_estimates: int, consent_threshold: float, model_class: str)
     return params
 
 
-def _new_row(num_estimates: int, consent_threshold: float, model_class: str) -> dict:
+def _new_row(num_estimates: int, consent_threshold: float, model_class: str, start: datetime.datetime) -> dict:
     return {"run_name": run_name(model_class, num_estimates, consent_threshold), "model_class": model_class,
             "num_estimates": num_estimates, "consent_threshold": float(consent_threshold),
-            "status": "FAILED", "metrics": {}, "model": None, "start": tracking.utc_now(),
+            "status": "FAILED", "metrics": {}, "model": None, "start": start,
             "params": _run_params(num_estimates, consent_threshold, model_class)}
 
 
-def train_setting(table: TrainingTable, num_estimates: int, consent_threshold: float, classes,
-                  seed: int = 42) -> list[dict]:
-    """Runs of every class in ``classes`` for one (votes, agreement)
-    setting, sharing the split and vocabulary; nothing is recorded.
-
-    Each row holds its result and fitted model (None when the run failed:
-    empty training set, unknown class or a failed fit).
-    """
-    rows = {c: _new_row(num_estimates, consent_threshold, c) for c in classes}
-    known = [c for c in classes if c in models.MODEL_KINDS]
-    for c in classes:
-        if c not in known:
-            log.warning("run %s failed: unknown model class", rows[c]["run_name"])
+def _fit_all(inputs: list[models.ClassifierInput]) -> list:
+    """Fitted models, all in the same passes; if that fails, one by one, with an error in place of those that can't be."""
     try:
-        labels = training_labels(table, num_estimates, consent_threshold, missing_votes="one")
-        if known and labels.limit(1).count() == 0:
-            raise ValueError("empty training set")
-        if known:
-            for kind, fitted in fit_and_evaluate_classes(table, labels, known, seed).items():
-                if isinstance(fitted, Exception):
-                    log.warning("run %s failed: %s", rows[kind]["run_name"], fitted)
-                    continue
-                model, result = fitted
-                rows[kind].update(result)
-                rows[kind].update({"status": "FINISHED", "metrics": result, "model": model})
+        return list(models.fit_classifiers(inputs))
     except Exception as exc:
-        log.warning("setting ne%s-ct%s failed: %s", num_estimates, consent_threshold, exc)
-    end = tracking.utc_now()
-    for row in rows.values():
-        row["end"] = end
-    return [rows[c] for c in classes]
+        log.warning("fitting %s models together failed, fitting each alone: %s", len(inputs), exc)
+    found = []
+    for given in inputs:
+        try:
+            found += models.fit_classifiers([given])
+        except Exception as exc:
+            found.append(exc)
+    return found
+
+
+def train_settings(table: TrainingTable, settings: list[tuple[int, float, str]], seed: int = 42,
+                   parallel_jobs: int = 8) -> list[dict]:
+    """Runs of the given (votes, agreement, class) settings; nothing is recorded.
+
+    Classes of the same votes and agreement share split and vocabulary, and all models are
+    fitted in the same passes over the data.  Each row holds its result and fitted model (None
+    when the run failed: empty training set, unknown class or a failed fit).  Runs start in the
+    order of the settings.
+    """
+    start = tracking.utc_now()
+    rows = {s: _new_row(*s, start + datetime.timedelta(microseconds=i)) for i, s in enumerate(settings)}
+    groups: dict[tuple, list[str]] = {}
+    for n, t, kind in rows:
+        groups.setdefault((n, t), []).append(kind)
+
+    def prepare(item):
+        (n, t), classes = item
+        try:
+            labels = training_labels(table, n, t, missing_votes="one")
+            if labels.limit(1).count() == 0:
+                raise ValueError("empty training set")
+            parts, inputs = _classifier_inputs(table, labels, classes, seed)
+            return [((n, t, kind), parts, given) for kind, given in inputs.items()]
+        except Exception as exc:
+            return [((n, t, kind), None, exc) for kind in classes]
+
+    def finish(item):
+        setting, parts, model = item
+        try:
+            if isinstance(model, Exception):
+                raise model
+            result = _evaluate(model, table, parts)
+            rows[setting].update(result)
+            rows[setting].update({"status": "FINISHED", "metrics": result, "model": model})
+        except Exception as exc:
+            log.warning("run %s failed: %s", rows[setting]["run_name"], exc)
+        rows[setting]["end"] = tracking.utc_now()
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        prepared = [item for found in pool.map(prepare, groups.items()) for item in found]
+        ready = [item for item in prepared if not isinstance(item[2], Exception)]
+        fitted = iter(_fit_all([given for _, _, given in ready]))
+        list(pool.map(finish, [(s, parts, given if isinstance(given, Exception) else next(fitted))
+                               for s, parts, given in prepared]))
+    return [rows[s] for s in settings]
 
 
 def train_run(table: TrainingTable, num_estimates: int, consent_threshold: float, model_class: str,
               seed: int = 42) -> dict:
     """Filter, split, fit and evaluate one setting and class; nothing is recorded."""
-    return train_setting(table, num_estimates, consent_threshold, [model_class], seed)[0]
+    return train_settings(table, [(num_estimates, consent_threshold, model_class)], seed)[0]
 
 
 def record_runs(spark: SparkSession, rows: list[dict], base_dir: str | None, experiment: str = EXPERIMENT,
@@ -236,21 +260,13 @@ def experiment_sweep(spark: SparkSession, base_dir: str, limit: int | None = 10,
     """The first ``limit`` grid settings (all fifty with ``None``) as runs
     over one prepared training table; a failed run does not stop the rest.
 
-    Runs are independent Spark jobs, submitted from ``parallel_runs``
-    threads so the scheduler can overlap them; they are recorded together
-    once all have ended, on top of the registry tables in ``registry_base``
-    (by default those of the dataset folder; None for a registry of its own).
+    All models are fitted in the same passes; what comes before and after is run from
+    ``parallel_runs`` threads.  The runs are recorded together once all have ended, on top of
+    the registry tables in ``registry_base`` (by default those of the dataset folder; None for a
+    registry of its own).
     """
     table = prepare_training_table(spark, base_dir)
-    settings = sweep_settings(limit)
-    groups: dict[tuple, list[str]] = {}
-    for n, t, c in settings:
-        groups.setdefault((n, t), []).append(c)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_runs, len(groups)))) as pool:
-        done = list(pool.map(lambda item: train_setting(table, item[0][0], item[0][1], item[1]),
-                             groups.items()))
-    by_name = {row["run_name"]: row for rows in done for row in rows}
-    rows = [by_name[run_name(c, n, t)] for n, t, c in settings]
+    rows = train_settings(table, sweep_settings(limit), parallel_jobs=parallel_runs)
     record_runs(spark, rows, base_dir if registry_base == "" else registry_base, appended_dir=appended_dir)
     return _run_rows(spark, rows, with_status=True)
 
