@@ -194,21 +194,17 @@ def train_run(table: TrainingTable, num_estimates: int, consent_threshold: float
 def record_runs(spark: SparkSession, rows: list[dict], base_dir: str | None, experiment: str = EXPERIMENT,
                 appended_dir: str | None = None) -> None:
     """Append the runs with their parameters and metrics, save each fitted
-    model and append it as the next version of ``model-<class>`` (versions
-    assigned in run order by this one writer); one append per table."""
+    model and append it as a new version of ``model-<class>`` (versions
+    rise in run order); one append per table."""
     appended_dir = appended_dir or registry_dir(spark)
     runs, versions = [], []
-    next_versions: dict[str, int] = {}
     for row in rows:
         row["run_id"] = tracking.new_run_id()
         runs.append((row["run_id"], experiment, row["run_name"], row["params"], row["metrics"],
                      row["status"], row["start"], row["end"]))
         if row["model"] is not None:
             name = f"model-{row['model_class']}"
-            if name not in next_versions:
-                next_versions[name] = tracking.next_version(spark, base_dir, name, appended_dir)
-            version = next_versions[name]
-            next_versions[name] += 1
+            version = tracking.claim_version(spark, base_dir, name, appended_dir)
             path = row["model"].save(tracking.model_path(spark, name, version, appended_dir))
             versions.append((name, version, row["run_id"], path))
     tracking.record_run_batch(spark, runs, appended_dir)

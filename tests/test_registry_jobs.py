@@ -1,7 +1,10 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from botsift.plans import registry_jobs as jobs
 from botsift.plans import registry_sql as sql
+from botsift.plans import tracking
 
 from oracle import assert_same
 
@@ -63,3 +66,9 @@ def test_serving_sees_the_alias_it_appended(spark, sf001, tmp_path):
     second = jobs.serving_model(spark, sf001, appended_dir=str(tmp_path)).collect()[0]
     assert (second["name"], second["version"], second["chosen_by"]) == (first["name"], first["version"], "champion")
     assert jobs.registry_table(spark, sf001, "model_aliases", str(tmp_path)).count() == aliases
+
+
+def test_writers_at_the_same_time_get_different_versions(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        claimed = list(pool.map(lambda _: tracking.claim_version(spark, None, "model-logreg", str(tmp_path)), range(16)))
+    assert sorted(claimed) == list(range(1, 17))
