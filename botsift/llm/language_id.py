@@ -115,7 +115,8 @@ def _sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             starts = np.searchsorted(owner, np.arange(len(offsets)))
             chosen = np.unique(np.concatenate([np.linspace(a, b - 1, SAMPLE_WINDOWS).astype(int) for a, b in
                                                zip(starts[:-1], starts[1:]) if b > a] or [np.zeros(0, int)]))
-            chosen = chosen[held[chosen] > WINDOW // 8]
+            # The short end of a text is left out, unless it is all there is.
+            chosen = chosen[(held[chosen] > WINDOW // 8) | (np.diff(starts)[owner[chosen]] == 1)]
             yield pa.RecordBatch.from_arrays([batch.column("label").take(pa.array(owner[chosen] + first)),
                                               pa.array([r.tobytes() for r in rows[chosen]], pa.binary())],
                                              names=["label", "bytes"])

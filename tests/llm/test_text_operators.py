@@ -161,6 +161,15 @@ def test_languages_are_told_apart_on_held_out_documents(spark, sf001):
     assert right >= 0.97 * total
 
 
+def test_a_language_of_short_texts_is_learned(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(("aba", "bab", "abba") if i % 2 else ("xyz", "zyx", "yxxz"), k=5)), "ab" if i % 2 else "xy")
+            for i in range(80)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(frame, language_id.fit_languages(frame.where("doc_id < 60")))
+    assert found.where("doc_id >= 60 and lang_pred = lang").count() == 20
+
+
 def test_texts_without_letters_have_no_language(documents):
     network = language_id.fit_languages(documents)
     found = language_id.identify_languages(documents.where("not coalesce(text, '') rlike '[^\\\\s]'"), network)
