@@ -171,6 +171,18 @@ def participant_bot_share(spark: SparkSession, base_dir: str, appended_dir: str
     return metrics.apply_threshold(documents, "document_probability", BOT_THRESHOLD, "document_is_bot")
 
 
+def explained_verdicts(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """For each participant the ``k`` words or word pairs that weigh most in the serving
+    model's verdict on their document, for people who check it."""
+    model = _load_version(spark, base_dir, _chosen_version(spark, base_dir, None, None), None)
+    if model is None:
+        return spark.createDataFrame([], "dialog_id string, participant_index bigint, rank bigint, term string, "
+                                         "contribution double")
+    messages = dialogs.distinct_messages(read_table(spark, base_dir, "chat_messages"), columns=dialogs.TEXT_COLUMNS)
+    messages = messages.withColumn("text", F.coalesce("text", F.lit("")))
+    return model.strongest_terms(tx.message_term_counts(messages), k)
+
+
 def serving_traffic_report(spark: SparkSession, base_dir: str, appended_dir: str | None = None) -> DataFrame:
     """Per UTC day: requests, rejects, repeats, messages judged to be from bots,
     and the share of their words that the serving model knows."""

@@ -10,7 +10,7 @@ toks AS (SELECT id, regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}') AS t FR
 terms AS (
   SELECT id, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM toks),
 x AS (
-  SELECT id, model, coefficient, count(*) * idf AS x
+  SELECT id, model, term, coefficient, count(*) * idf AS x
   FROM terms JOIN model USING (term) GROUP BY id, model, term, coefficient, idf),
 dots AS (SELECT id, model, sum(x * coefficient) / sqrt(sum(x * x)) AS dot FROM x GROUP BY id, model),
 intercepts AS (SELECT model, coalesce(max(coefficient) FILTER (WHERE term = ''), 0) AS b FROM model GROUP BY model),
@@ -38,6 +38,21 @@ SELECT dialog_id, participant_index, num_messages, num_bot_messages, num_bot_mes
 FROM counts JOIN documents USING (dialog_id, participant_index) LEFT JOIN scores ON id = text
 WINDOW d AS (PARTITION BY dialog_id)"""
 
+EXPLAINED_VERDICTS_SQL = f"""WITH {_SERVING.strip()},
+messages AS (SELECT DISTINCT dialog_id, participant_index, pos, coalesce(text, '') AS text FROM chat_messages),
+documents AS (
+  SELECT dialog_id, participant_index, string_agg(text, ' ' ORDER BY pos) AS text FROM messages GROUP BY 1, 2),
+texts AS (SELECT DISTINCT text AS id, text FROM documents),
+{_SCORES.strip()},
+norms AS (SELECT id, sqrt(sum(x * x)) AS norm FROM x GROUP BY id),
+shares AS (
+  SELECT dialog_id, participant_index, term, coefficient * x / norm AS contribution
+  FROM documents JOIN x ON id = text JOIN norms USING (id))
+SELECT dialog_id, participant_index,
+       row_number() OVER (PARTITION BY dialog_id, participant_index ORDER BY abs(round(contribution, 6)) DESC, term) AS rank,
+       term, contribution
+FROM shares QUALIFY rank <= 5"""
+
 LIVE_PARTICIPANT_SCORES_SQL = f"""WITH {_SERVING.strip()},
 log AS ({MESSAGE_LOG_SQL.replace("created_at FROM log", "created_at, request_seq FROM log")}),
 documents AS (
