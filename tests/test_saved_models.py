@@ -6,6 +6,7 @@ from oracle import assert_same
 
 @pytest.mark.parametrize("job, sql", [
     (serving_jobs.participant_bot_share, serving_sql.PARTICIPANT_BOT_SHARE_SQL),
+    (serving_jobs.explained_verdicts, serving_sql.EXPLAINED_VERDICTS_SQL),
     (serving_jobs.live_participant_scores, serving_sql.LIVE_PARTICIPANT_SCORES_SQL),
     (serving_jobs.serving_traffic_report, serving_sql.SERVING_TRAFFIC_REPORT_SQL),
     (serving_jobs.live_model_comparison, serving_sql.LIVE_MODEL_COMPARISON_SQL),
