@@ -9,17 +9,21 @@ rehashes the block without hashing anything again.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from botsift.llm.packed import exchange, shuffle_partitions, task_function
+
 LINES = 128
 SPACING = 1000.0
 #: Half width of a window for vectors within distance 1, and the share of windows such a vector misses at most.
 WINDOW = 1.25
 FIRST_RADIUS, WIDEN = 1.0, 1.15
-BLOCK_ROWS, BLOCK_QUERIES = 16_000, 1_000
+#: The most vectors of a block and of one index in it, and the fewest of a block where tasks would be idle.
+BLOCK_ROWS, PART_ROWS, LEAST_ROWS = 50_000, 16_000, 4_000
 
 
 def usable(vector: Column) -> Column:
@@ -77,14 +81,38 @@ class ProjectionIndex:
         return self.ids[found][best], scores[best]
 
 
+def _search_block(batches: Iterator[pa.RecordBatch], longest: float, k: int) -> Iterator[pa.RecordBatch]:
+    """Index the vectors at the start of a partition, then answer the queries that follow them."""
+    ids, vectors, indexes = [], [], []
+    for batch in batches:
+        asks = batch.column("asks").to_numpy(zero_copy_only=False)
+        own, rows = batch.column("id").to_numpy(), batch.column("v")
+        rows = rows.flatten().to_numpy().reshape(len(own), -1) if len(own) else np.zeros((0, 1))
+        if not asks.all():
+            ids.append(own[~asks])
+            vectors.append(rows[~asks])
+        if asks.any() and ids:
+            # A hash deals blocks of nearly even size; a part keeps ranks within 16 bits.
+            held, held_ids = np.concatenate(vectors), np.concatenate(ids)
+            indexes = [ProjectionIndex(held_ids[i:i + PART_ROWS], held[i:i + PART_ROWS], longest)
+                       for i in range(0, len(held), PART_ROWS)]
+            ids, vectors = [], []
+        found = [(query, *index.nearest(query, row, k)) for query, row in zip(own[asks], rows[asks]) for index in indexes]
+        if found:
+            query = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(np.concatenate([f[i] for f in found])) for i in (1, 2))],
+                                             names=["query_id", "vec_id", "score"])
+
+
 def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, key: str = "vec_id",
                     column: str = "embedding") -> DataFrame:
     """The ``k`` vectors of largest inner product for each vector whose id is divisible by ``every``.
 
     Returns query_id, rank (from 1), vec_id and score, computed in double
     precision.  Search is approximate: on unit vectors over 0.9 of the true nearest
-    are found; what is returned is exactly scored and ordered.  Queries meet all
-    vectors in blocks of bounded size, so no task holds either side whole.
+    are found; what is returned is exactly scored and ordered.  A vector is sent to one
+    block of bounded size, which is indexed once.  Queries pass through each block a few
+    at a time, so no task holds either side whole.
 
     Vectors that are null, zero or hold null or non-finite components, and rows
     without an id, take no part.  Rows that repeat an id count once (the smallest
@@ -94,29 +122,17 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, key: str =
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("v"))).groupBy("id").agg(F.min("v").alias("v"))
     squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     is_query = F.col("id") % every == 0
-    size = rows.agg(F.count("*"), F.count_if(is_query), F.sqrt(F.max(squares))).first()
-    blocks, query_blocks = max(1, -(-size[0] // BLOCK_ROWS)), max(1, -(-size[1] // BLOCK_QUERIES))
-    longest = (size[2] or 1.0) * (1 + 1e-12)
-
-    def placed(frame: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        return frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1).cast("long"))))
-
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(block):
-            # A hash deals blocks of nearly even size; a part keeps ranks within 16 bits.
-            for first in range(0, len(block), 60_000):
-                part = block.iloc[first:first + 60_000]
-                index = ProjectionIndex(part["id"].to_numpy(), np.stack(part["v"].to_list()), longest)
-                for own, query in zip(queries["id"], queries["v"]):
-                    ids, scores = index.nearest(own, np.asarray(query), k)
-                    found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    asked = placed(rows.where(is_query), "q", query_blocks, "b", blocks).groupBy("b", "q")
-    held = placed(rows, "b", blocks, "q", query_blocks).groupBy("b", "q")
-    found = asked.cogroup(held).applyInPandas(search, "query_id long, vec_id long, score double")
+    size = rows.agg(F.count("*"), F.sqrt(F.max(squares))).first()
+    blocks = max(1, -(-size[0] // BLOCK_ROWS), min(shuffle_partitions(vectors.sparkSession), size[0] // LEAST_ROWS))
+    longest = (size[1] or 1.0) * (1 + 1e-12)
+
+    # Each vector goes to one block, and each query to all of them.  A block's own rows sort first.
+    own_block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("part")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("part")
+    held = rows.select(own_block, F.lit(False).alias("asks"), "id", "v")
+    asked = rows.where(is_query).select(every_block, F.lit(True).alias("asks"), "id", "v")
+    dealt = exchange(held.unionAll(asked), blocks).sortWithinPartitions("asks")
+    found = dealt.mapInArrow(task_function(_search_block, longest, k), "query_id long, vec_id long, score double")
     # A query has at most k rows from each block.
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(
         F.struct((-F.col("score")).alias("order"), "vec_id", "score"))), 1, k).alias("best"))

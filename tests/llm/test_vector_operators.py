@@ -57,3 +57,25 @@ def test_search_finds_the_nearest(spark, rows):
     few = vector_search.nearest_vectors(frame.where("vec_id < 3"), every=10, k=5)
     assert few.count() == 2
     assert vector_search.nearest_vectors(frame.where("false")).count() == 0
+
+
+def test_each_vector_is_sent_to_one_block(spark, rows, monkeypatch):
+    frame = spark.createDataFrame([r for r in rows if r[0] is not None and r[0] < 440], SCHEMA)
+    whole = {(r.query_id, r.rank): r.vec_id for r in vector_search.nearest_vectors(frame, every=3, k=4).collect()}
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vector_search, "PART_ROWS", 60)
+    seen = spark.sparkContext.accumulator(0)
+    search = vector_search._search_block
+
+    def counted(batches, *args):
+        def count():
+            for batch in batches:
+                seen.add(batch.column("asks").false_count)
+                yield batch
+        return search(count(), *args)
+
+    monkeypatch.setattr(vector_search, "_search_block", counted)
+    cut = {(r.query_id, r.rank): r.vec_id for r in vector_search.nearest_vectors(frame, every=3, k=4).collect()}
+    assert cut.keys() == whole.keys()
+    assert sum(cut[at] == whole[at] for at in cut) >= 0.9 * len(cut)
+    assert seen.value == frame.count()
