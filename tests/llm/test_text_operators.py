@@ -197,6 +197,20 @@ def test_base_scores_equal_their_formula(documents):
     assert mixing_model.score_texts(empty(rows)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_tokens_are_sent(documents, monkeypatch):
+    rows = documents.select("doc_id", "text", (F.col("doc_id") % 3 == 1).alias("held_out"), F.lit(1).alias("Score"))
+    scores = lambda: {(r.doc_id, r.n_known, round(r.base_score, 4)): r.score for r in mixing_model.score_texts(rows).collect()}
+    all_sent = scores()
+    monkeypatch.setattr(mixing_model, "SENT_SHARE", 50)
+    assert scores() == pytest.approx(all_sent, rel=1e-5)
+
+
+def test_nothing_is_known_when_nothing_was_learned(documents):
+    found = mixing_model.score_texts(documents.withColumn("held_out", F.lit(True))).collect()
+    assert found and {(r.n_known, r.train_tokens) for r in found} == {(0, 0)}
+    assert all(r.score < 0 for r in found)
+
+
 def test_beginnings_of_rare_tokens_are_counted_over_all_partitions(spark):
     rng = random.Random(5)
     tokens = sorted({"".join(rng.choices("abé\x01", k=rng.randint(0, 7))).encode() for _ in range(400)})
