@@ -23,7 +23,7 @@ SPACING = 1000.0
 WINDOW = 1.25
 FIRST_RADIUS, WIDEN = 1.0, 1.15
 #: The most vectors of a block and of one index in it, and the fewest of a block where tasks would be idle.
-BLOCK_ROWS, PART_ROWS, LEAST_ROWS = 50_000, 16_000, 4_000
+BLOCK_ROWS, PART_ROWS, LEAST_ROWS = 50_000, 16_000, 16_000
 
 
 def usable(vector: Column) -> Column:
@@ -60,17 +60,23 @@ class ProjectionIndex:
         np.less(self._shifted, (high - low)[:, None], out=self._inside)
         return np.add.reduce(self._inside.view(np.uint8), axis=0, dtype=np.uint8)
 
-    def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the ``k`` nearest found, without the id ``own``; ties to smaller ids."""
+    def nearest(self, own: int, query: np.ndarray, k: int, least: float | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and inner products of the ``k`` nearest found, without the id ``own``; ties to smaller ids.
+
+        With ``least``, only vectors of that inner product or more are looked for, so one
+        width of the windows is enough.
+        """
         length = float(np.sqrt((query * query).sum()))
         at, radius = (query / length) @ self.lines[:-1], FIRST_RADIUS
+        if least is not None:
+            radius = math.sqrt(max(0.0, 2.0 - 2.0 * least / (self.longest * length))) + 1e-6
         while True:
             every = radius >= 2.0  # no two unit vectors are further apart
             found = np.flatnonzero((every | (self._collisions(at, WINDOW * radius) >= self.threshold))
                                    & (self.ids != own)) if not every else np.flatnonzero(self.ids != own)
             close = self.vectors[found] @ query
             enough = (1.0 - radius * radius / 2.0) * self.longest * length
-            if every or np.count_nonzero(close >= enough) >= k:
+            if every or least is not None or np.count_nonzero(close >= enough) >= k:
                 break
             radius *= WIDEN
         if len(found) > k:
@@ -81,6 +87,17 @@ class ProjectionIndex:
         return self.ids[found][best], scores[best]
 
 
+def _nearest_of_all(indexes: list[ProjectionIndex], own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` nearest found in several indexes; each is asked only for what can still be among them."""
+    ids, scores = indexes[0].nearest(own, query, k)
+    for index in indexes[1:]:
+        more = index.nearest(own, query, k, float(scores[-1]) if len(scores) == k else None)
+        ids, scores = np.append(ids, more[0]), np.append(scores, more[1])
+        best = np.lexsort((ids, -scores))[:k]
+        ids, scores = ids[best], scores[best]
+    return ids, scores
+
+
 def _search_block(batches: Iterator[pa.RecordBatch], longest: float, k: int) -> Iterator[pa.RecordBatch]:
     """Index the vectors at the start of a partition, then answer the queries that follow them."""
     ids, vectors, indexes = [], [], []
@@ -97,7 +114,7 @@ def _search_block(batches: Iterator[pa.RecordBatch], longest: float, k: int) ->
             indexes = [ProjectionIndex(held_ids[i:i + PART_ROWS], held[i:i + PART_ROWS], longest)
                        for i in range(0, len(held), PART_ROWS)]
             ids, vectors = [], []
-        found = [(query, *index.nearest(query, row, k)) for query, row in zip(own[asks], rows[asks]) for index in indexes]
+        found = [(query, *_nearest_of_all(indexes, query, row, k)) for query, row in zip(own[asks], rows[asks]) if indexes]
         if found:
             query = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(np.concatenate([f[i] for f in found])) for i in (1, 2))],
