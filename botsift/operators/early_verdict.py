@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from botsift.functions.columns import PARTICIPANT_KEY
 from botsift.operators import text as tx
-from botsift.operators.dialogs import CHUNK_MESSAGES
 from botsift.operators.running import add_earlier_totals
 from botsift.operators.term_model import TermModel
 
 
-def added_terms(messages: DataFrame) -> DataFrame:
+def added_terms(messages: DataFrame, one_run: bool = False) -> DataFrame:
     """(participant..., _run, pos, term): each term that a message adds to the texts before it.
 
     The pair of a message's first word and the last word said before belongs to the message.
+    With ``one_run``, no participant has messages in several runs.
     """
     words = messages.select(*PARTICIPANT_KEY, "_run", "pos", tx.tokens(F.col("text")).alias("words")).filter(F.size("words") > 0)
     runs = words.groupBy(*PARTICIPANT_KEY, "_run").agg(F.array_sort(F.collect_list(F.struct("pos", "words"))).alias("_m"))
@@ -31,6 +31,8 @@ def added_terms(messages: DataFrame) -> DataFrame:
         F.col("_m").alias("m"), F.concat(nothing, last_words).alias("before"))).alias("_p")).filter("_p.m IS NOT NULL")
     added = F.concat(F.col("_p.m.words"), tx.bigrams(F.concat("_p.before", "_p.m.words")))
     inside = paired.select(*PARTICIPANT_KEY, "_run", F.col("_p.m.pos").alias("pos"), F.explode(added).alias("term"))
+    if one_run:
+        return inside
 
     edges = runs.select(*PARTICIPANT_KEY, "_run", F.col("_m")[0]["pos"].alias("pos"), F.col("_m")[0]["words"][0].alias("_first"),
                         F.element_at(F.element_at("_m", -1)["words"], -1).alias("_last"))
@@ -45,17 +47,26 @@ def verdict_after_each_message(messages: DataFrame, model: TermModel) -> DataFra
 
     ``messages`` holds each message once, with a ``pos`` of its own and a text that isn't null.
     """
-    messages = messages.select(*PARTICIPANT_KEY, "pos", "text", F.floor(F.col("pos") / CHUNK_MESSAGES).alias("_run"))
-    known = added_terms(messages).join(model.terms, "term").groupBy(
+    short, longer = tx.by_length(messages.select(*PARTICIPANT_KEY, "pos", "text"))
+    # All steps of a short document stay in the task that its texts were sent to.
+    return _verdicts(short.repartition(*PARTICIPANT_KEY), model, True).unionByName(_verdicts(longer, model, False))
+
+
+def _verdicts(messages: DataFrame, model: TermModel, one_run: bool) -> DataFrame:
+    messages = messages.withColumn("_run", F.floor(F.col("pos") / tx.CHUNK_MESSAGES))
+    run = None if one_run else "_run"
+    known = added_terms(messages, one_run).join(model.terms, "term").groupBy(
         *PARTICIPANT_KEY, "_run", "pos", "term", "idf", "coefficient").agg(F.count(F.lit(1)).alias("_n"))
-    known = add_earlier_totals(known, [*PARTICIPANT_KEY, "term"], "_run", "pos", {"_before": "_n"})
-    dot = F.sum(F.col("coefficient") * F.col("idf") * F.col("_n"))
+    known = add_earlier_totals(known, [*PARTICIPANT_KEY, "term"], run, "pos", {"_before": "_n"})
+    dot = F.col("coefficient") * F.col("idf") * F.col("_n")
     # (before + n)^2 - before^2, in the square of the document's norm
-    square = F.sum(F.col("idf") * F.col("idf") * F.col("_n") * (2 * F.col("_before") + F.col("_n")))
-    steps = known.groupBy(*PARTICIPANT_KEY, "pos").agg(dot.alias("_dot"), square.alias("_square"))
-    steps = messages.select(*PARTICIPANT_KEY, "_run", "pos", F.lit(1).alias("_one")).join(
-        steps, [*PARTICIPANT_KEY, "pos"], "left").fillna(0.0, ["_dot", "_square"])
-    steps = add_earlier_totals(steps, PARTICIPANT_KEY, "_run", "pos",
+    square = F.col("idf") * F.col("idf") * F.col("_n") * (2 * F.col("_before") + F.col("_n"))
+    steps = known.select(*PARTICIPANT_KEY, "_run", "pos", F.lit(0).alias("_one"), dot.alias("_dot"), square.alias("_square"))
+    # A message without any known term is a step too.
+    steps = steps.unionByName(messages.select(*PARTICIPANT_KEY, "_run", "pos", F.lit(1).alias("_one"), F.lit(0.0).alias("_dot"),
+                                              F.lit(0.0).alias("_square")))
+    steps = steps.groupBy(*PARTICIPANT_KEY, "_run", "pos").agg(*[F.sum(c).alias(c) for c in ("_one", "_dot", "_square")])
+    steps = add_earlier_totals(steps, PARTICIPANT_KEY, run, "pos",
                                {"_messages": "_one", "_dots": "_dot", "_squares": "_square"})
     norm = F.sqrt(F.col("_squares") + F.col("_square"))
     margin = F.lit(model.intercept) + F.coalesce(F.try_divide(F.col("_dots") + F.col("_dot"), norm), F.lit(0.0))

@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from botsift.operators.models import cut_lineage
 
 
-def add_earlier_totals(rows: DataFrame, key: list[str], run: str, order: str, totals: dict[str, str]) -> DataFrame:
+def add_earlier_totals(rows: DataFrame, key: list[str], run: str | None, order: str, totals: dict[str, str]) -> DataFrame:
     """``rows`` with the sums of some columns over all earlier rows of the same ``key``.
 
     ``run`` numbers bounded runs of rows that follow each other in the order of
     ``order``, which no two rows of a key share.  ``totals`` maps each new column to
-    the one it sums; the first row of a key gets 0.
+    the one it sums; the first row of a key gets 0.  Without ``run``, one task takes all rows of a key.
     """
     def sums(window) -> list[Column]:
         return [F.coalesce(F.sum(value).over(window), F.lit(0)).alias(f"_{name}") for name, value in totals.items()]
 
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    if run is None:
+        return rows.select(*rows.columns, *[total.alias(name) for name, total in zip(
+            totals, sums(earlier.partitionBy(*key).orderBy(order)))])
     of_runs = rows.groupBy(*key, run).agg(*[F.sum(value).alias(value) for value in totals.values()])
     before = of_runs.select(*key, run, *sums(earlier.partitionBy(*key).orderBy(run)))
     inside = [(F.coalesce(F.sum(value).over(earlier.partitionBy(*key, run).orderBy(order)), F.lit(0))
