@@ -21,3 +21,7 @@ def same_values(spark, job, folder, single, column):
 
 def test_message_log(spark, folder, sf0001):
     assert same_values(spark, serving_jobs.request_stream_log, folder, sf0001, "id")
+
+
+def test_watermarked_message_log(spark, folder, sf0001):
+    assert same_values(spark, serving_jobs.request_stream_log_watermarked, folder, sf0001, "id")
