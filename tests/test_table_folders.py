@@ -25,3 +25,7 @@ def test_message_log(spark, folder, sf0001):
 
 def test_watermarked_message_log(spark, folder, sf0001):
     assert same_values(spark, serving_jobs.request_stream_log_watermarked, folder, sf0001, "id")
+
+
+def test_request_scores(spark, folder, sf0001):
+    assert same_values(spark, serving_jobs.request_stream_scores, folder, sf0001, "request_seq")
