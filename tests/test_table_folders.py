@@ -29,3 +29,7 @@ def test_watermarked_message_log(spark, folder, sf0001):
 
 def test_request_scores(spark, folder, sf0001):
     assert same_values(spark, serving_jobs.request_stream_scores, folder, sf0001, "request_seq")
+
+
+def test_live_participants(spark, folder, sf0001):
+    assert same_values(spark, serving_jobs.live_participant_scores, folder, sf0001, "dialog_id")
