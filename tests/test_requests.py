@@ -51,3 +51,9 @@ def test_repeated_texts_match_reference_sql(spark, scale, request):
     base = request.getfixturevalue(scale)
     df = rq.repeated_texts(rq.valid_requests(read_table(spark, base, "message_requests")))
     assert_same(df, sql.REPEATED_TEXTS_SQL, base)
+
+
+def test_a_body_is_parsed_once_for_all_checks_and_fields(spark):
+    valid = rq.valid_requests(spark.createDataFrame([], "request_seq long, received_at timestamp, body string"))
+    # Two parses tell whether a body is one JSON value and nothing else.
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
