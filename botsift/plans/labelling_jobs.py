@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from botsift.functions.columns import PARTICIPANT_KEY
 from botsift.operators import dialogs
 from botsift.operators.early_verdict import verdict_after_each_message, when_settled
+from botsift.operators.models import cut_lineage
 from botsift.operators.running import number_rows
 from botsift.plans.dataset_jobs import ingested_messages
 from botsift.plans.serving_jobs import BOT_THRESHOLD, load_serving_model
@@ -33,7 +34,8 @@ def participants_to_label(spark: SparkSession, base_dir: str) -> DataFrame:
     serving model is least sure."""
     messages = ingested_messages(spark, base_dir).filter(F.col("split") == "train")
     labelled = read_table(spark, base_dir, "participant_labels").select(*PARTICIPANT_KEY)
-    messages = messages.join(labelled, PARTICIPANT_KEY, "left_anti")
+    # Kept, because counts and terms would each sort all messages again beside their own rows.
+    messages = cut_lineage(messages.join(labelled, PARTICIPANT_KEY, "left_anti").select(*PARTICIPANT_KEY, "pos", "text"))
     counts = messages.groupBy(*PARTICIPANT_KEY).agg(F.count(F.lit(1)).alias("num_messages"))
     model = load_serving_model(spark, base_dir)
     if model is None:

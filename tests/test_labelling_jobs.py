@@ -36,3 +36,9 @@ def test_row_numbers_follow_the_order_over_all_partitions(spark):
     rows = spark.range(0, 5000, 1, 7).selectExpr("(id * 7919) % 5000 AS value")
     assert all(r["place"] == r["value"] + 1 for r in number_rows(rows, ["value"], "place").collect())
     assert number_rows(rows.filter("false"), ["value"], "place").count() == 0
+
+
+def test_labelled_participants_are_left_out_once_for_counts_and_terms(spark, odd, monkeypatch):
+    monkeypatch.setattr(labelling_jobs, "number_rows", lambda scored, *_: scored)
+    read = labelling_jobs.participants_to_label(spark, odd).inputFiles()
+    assert not any("participant_labels" in file for file in read)
