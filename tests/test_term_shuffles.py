@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from botsift.operators import text as tx
+from botsift.plans import training_jobs
 
 # Messages made up for these tests.
 SAID = [("a", 0, "Hi there, hi there"), ("a", 1, None), ("a", 1, None), ("a", 2, "hi all"), ("b", 0, "x"),
@@ -38,3 +39,18 @@ def test_short_and_long_documents_have_the_terms_of_their_joined_messages(spark)
 def test_terms_of_short_documents_are_not_shuffled(spark):
     for counts in (tx.message_term_counts(messages(spark, SAID[:5])), tx.text_term_counts(messages(spark), ["dialog_id"])):
         assert not re.search(r"hashpartitioning\([^)]*term", final_plan(counts))
+
+
+def test_training_terms_are_kept_in_files_and_a_vocabulary_keeps_none(spark, tmp_path):
+    chat = messages(spark, [("a", 0, "Hi there"), ("b", 0, "hi you"), ("c", 0, "not labelled, hi")])
+    chat.withColumn("split", F.lit("train")).write.parquet(f"{tmp_path}/chat_messages.parquet")
+    spark.createDataFrame([("a", 0, 1, 3, 1.0), ("b", 0, 0, 3, 0.5), ("d", 0, 1, 3, 1.0)],
+                          "dialog_id string, participant_index int, is_bot int, num_estimates int, consent double") \
+        .write.parquet(f"{tmp_path}/participant_labels.parquet")
+    kept = training_jobs.prepare_training_table(spark, str(tmp_path)).doc_terms
+    assert {(r["dialog_id"], r["term"]) for r in kept.collect()} == {
+        ("a", "hi"), ("a", "there"), ("a", "hi there"), ("b", "hi"), ("b", "you"), ("b", "hi you")}
+    assert kept.inputFiles()
+    vocabulary = training_jobs.vocabulary(spark, str(tmp_path))
+    assert vocabulary.collect() == []  # only one document agrees enough, and a term needs two
+    assert all("chat_messages" in file for file in vocabulary.inputFiles()) and vocabulary.inputFiles()
