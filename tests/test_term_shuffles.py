@@ -54,3 +54,13 @@ def test_training_terms_are_kept_in_files_and_a_vocabulary_keeps_none(spark, tmp
     vocabulary = training_jobs.vocabulary(spark, str(tmp_path))
     assert vocabulary.collect() == []  # only one document agrees enough, and a term needs two
     assert all("chat_messages" in file for file in vocabulary.inputFiles()) and vocabulary.inputFiles()
+
+
+def test_documents_are_weighted_without_a_shuffle_and_like_single_terms(spark):
+    vocabulary = tx.fit_vocabulary(tx.message_terms(messages(spark), copies=True), 4, min_df=1).localCheckpoint()
+    documents = tx.message_terms(messages(spark), copies=True).localCheckpoint()
+    weights = [{(r["dialog_id"], r["term"]): r["weight"] for r in tx.tfidf_long(found, vocabulary).collect()}
+               for found in (documents, tx.term_rows(documents))]
+    assert weights[0] == weights[1] and set(weights[0]) == set(expected())
+    whole, *shuffled = final_plan(tx.tfidf_arrays(documents, vocabulary)).split("Exchange hashpartitioning")
+    assert "MapInArrow" in whole and len(shuffled) == 1 and "NOT whole" in shuffled[0]
