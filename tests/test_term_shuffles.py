@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from botsift.operators import text as tx
+from botsift.operators import models, text as tx
 from botsift.plans import training_jobs
 
 # Messages made up for these tests.
@@ -64,3 +64,11 @@ def test_documents_are_weighted_without_a_shuffle_and_like_single_terms(spark):
     assert weights[0] == weights[1] and set(weights[0]) == set(expected())
     whole, *shuffled = final_plan(tx.tfidf_arrays(documents, vocabulary)).split("Exchange hashpartitioning")
     assert "MapInArrow" in whole and len(shuffled) == 1 and "NOT whole" in shuffled[0]
+
+
+def test_a_model_fitted_on_matched_documents_is_the_same(spark):
+    documents = tx.message_terms(messages(spark), copies=True).filter("dialog_id < 'c'").localCheckpoint()
+    labels = spark.createDataFrame([("a", 0, 1), ("b", 0, 0)], "dialog_id string, participant_index int, is_bot int")
+    found = [models.fit_bot_model(documents, labels, min_df=1, matched=matched) for matched in (False, True)]
+    assert found[0].coef.tolist() == found[1].coef.tolist() and len(found[0].coef) == 6
+    assert {r["dialog_id"] for r in found[1].score_terms(labels, documents).collect()} == {"a", "b"}
