@@ -11,10 +11,15 @@ systematically wrong before.  Within a text, tokens seen earlier in it become li
 
 All contexts include the text's topic: one of a few clusters of texts with similar
 letters, such as a language.  The choice of a topic is part of a text's probability.
-A predictor looks no further than topic and token, so a distinct token is scored once
-for each topic, however often it occurs.  Learning is a sum over distinct tokens:
+The bit predictors look no further than topic and token, so a distinct token is scored
+once for each topic, however often it occurs.  Learning is a sum over distinct tokens:
 contexts are counted over all of them, and weights follow online, batch by batch,
 each occurrence being predicted from all others.
+
+The previous token comes in where a text is scored.  Tokens are dealt into groups by
+their hashes, and it is counted over all learned texts which group follows which token.
+A token's probability is that of its group after the previous token, times the share of
+its group that the bit predictors give it.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from botsift.llm.components import reliable
@@ -43,6 +49,8 @@ HELD_TOKENS = 400_000
 #: Share that tokens seen earlier in a text get in the end, and how many tokens it takes to half of that.
 RECENT_SHARE, RECENT_TOKENS = 0.3, 60.0
 TOPICS, PAIR_SLOTS = 8, 512
+#: Groups of previous tokens and of the tokens after them, in each topic; these and TOPICS are powers of 2.
+BEFORE, AFTER = 512, 256
 #: The topics start from clusters of about so many texts.  Then all texts move them, in so many passes.
 TOPIC_TEXTS, TOPIC_ROUNDS = 4_000, 1
 
@@ -364,6 +372,12 @@ def _outside(edges: list[tuple[bytes, bytes, np.ndarray]]) -> list[np.ndarray]:
     return found
 
 
+def _kept_for_now(frame: DataFrame) -> DataFrame:
+    """The rows of a frame, computed once and kept on the executors' disks until ``unpersist``."""
+    frame.persist(StorageLevel.DISK_ONLY).count()
+    return frame
+
+
 _TOKENS = "token binary, topic int, own long, count long, bits array<int>, alike array<long>"
 
 
@@ -395,13 +409,14 @@ def with_beginnings(vocabulary: DataFrame) -> DataFrame:
 
     Tokens that begin alike are neighbours, so a partition counts its own.  Only those that
     begin like its first or last token can lie elsewhere, and their counts are sent to it.
+    The result stays on disk until ``unpersist``.
     """
     edges = sorted(vocabulary.mapInArrow(_find_edges, "first binary, last binary, with_first binary, with_last binary").collect())
     rows = lambda x: np.frombuffer(x, np.int64).reshape(-1, TOPICS + 1)
     left = _outside([(bytes(e["first"]), bytes(e["last"]), rows(e["with_last"])) for e in edges])
     right = _outside([(bytes(e["last"]), bytes(e["first"]), rows(e["with_first"])) for e in reversed(edges)])[::-1]
     outside = vocabulary.sparkSession.sparkContext.broadcast({bytes(e["first"]): x for e, *x in zip(edges, left, right)})
-    return reliable(vocabulary.mapInArrow(task_function(_add_beginnings, outside), _TOKENS))
+    return _kept_for_now(vocabulary.mapInArrow(task_function(_add_beginnings, outside), _TOKENS))
 
 
 def _tokens(batch: pa.RecordBatch, size: int) -> Iterator[tuple]:
@@ -454,14 +469,16 @@ def fit_mixture(vocabulary: DataFrame, distinct: int) -> tuple[np.ndarray, Mixer
     gate, by the occurrences behind them.  What reaches the driver has a fixed size.
     """
     spark, parts = vocabulary.sparkSession, shuffle_partitions(vocabulary.sparkSession)
-    tokens = vocabulary.where("own > 0").repartition(max(1, -(-distinct // TOKENS_PER_TABLE)))
-    counted = exchange(tokens.drop("bits", "alike").mapInArrow(task_function(_count_contexts, parts), SLOTS.ddl), parts)
+    learned, tables = vocabulary.where("own > 0"), max(1, -(-distinct // TOKENS_PER_TABLE))
+    counted = exchange(learned.drop("bits", "alike").coalesce(tables).mapInArrow(
+        task_function(_count_contexts, parts), SLOTS.ddl), parts)
     found = SLOTS.unpack(iter(counted.mapInArrow(_sum_contexts, SLOTS.ddl).toArrow().to_batches()))
     table = np.zeros((TABLE_SIZE, 2), np.float32)
     table[found["slot"], 0], table[found["slot"], 1] = found["zeros"], found["ones"]
     shared = spark.sparkContext.broadcast(table)
     mixer = Mixer()
-    fits = tokens.mapInArrow(task_function(_fit, shared), "weights binary, seen binary, corrections binary").collect()
+    # Weights follow batch by batch, so tokens that begin alike are spread out first.
+    fits = learned.repartition(tables).mapInArrow(task_function(_fit, shared), "weights binary, seen binary, corrections binary").collect()
     seen = [np.frombuffer(f["seen"]) for f in fits]
     if fits:
         weights = sum(np.frombuffer(f["weights"]).reshape(mixer.weights.shape) * (s + 1e-9)[:, None] for f, s in zip(fits, seen))
@@ -472,8 +489,93 @@ def fit_mixture(vocabulary: DataFrame, distinct: int) -> tuple[np.ndarray, Mixer
 
 
 def in_topic(tokens: np.ndarray, topics: np.ndarray) -> np.ndarray:
-    """The hash of a token as it occurs in a topic."""
-    return mix(tokens + (topics.astype(np.uint64) + np.uint64(1)) * BASE)
+    """The hash of a token as it occurs in a topic, which its last bits name."""
+    topics = topics.astype(np.uint64)
+    return mix(tokens + (topics + np.uint64(1)) * BASE) & ~np.uint64(TOPICS - 1) | topics
+
+
+def _in_text_order(data: np.ndarray, offsets: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(token, text, pair) for all tokens of some texts, each text with its end.
+
+    ``pair`` is the place of the previous token's group and the token's own in a table of
+    BEFORE rows.  An end is taken to come before a text's first token.
+    """
+    texts = len(offsets) - 1
+    words, owner = word_hashes(data, offsets)
+    words, owner = np.append(words, np.zeros(texts, np.uint64)), np.append(owner, np.arange(texts))
+    order = np.argsort(owner, kind="stable")
+    owner = owner[order]
+    words = in_topic(words[order], _topics_of(centres, data, offsets)[owner]).view(np.int64)
+    bounds = np.searchsorted(owner, np.arange(texts + 1))
+    before = np.roll(words, 1)
+    before[bounds[:-1]] = words[bounds[1:] - 1]
+    width = AFTER * TOPICS
+    return words, owner, (before // width & (BEFORE - 1)) * width + (words & (width - 1))
+
+
+FOLLOWERS = Layout(counts="u4")
+
+
+def _count_followers(batches: Iterator[pa.RecordBatch], centres: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    size = BEFORE * AFTER * TOPICS
+    counts = np.zeros(size, np.int64)
+    for batch in batches:
+        for _, data, offsets in text_chunks(batch, "text", CHUNK_BYTES):
+            counts += np.bincount(_in_text_order(data, offsets, centres)[2], minlength=size)
+    yield from FOLLOWERS.pack(np.arange(size) * parts // size, counts=counts)
+
+
+def _sum_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part, total = [], 0
+    for batch in batches:
+        part = batch.column("part")[:1]
+        total = total + sum(np.frombuffer(c.as_buffer(), np.uint32).astype(np.float64) for c in batch.column("counts"))
+    if len(part):
+        yield pa.RecordBatch.from_arrays([part, pa.array([total.tobytes()], pa.binary())], names=["part", "counts"])
+
+
+def count_followers(texts: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """How often tokens of each group and topic (last two axes) follow tokens of each group, over all ``texts``.
+
+    Each core sums up its share of the texts, as every task sends a whole table.
+    """
+    spark = texts.sparkSession
+    parts = min(shuffle_partitions(spark), BEFORE)
+    counted = texts.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(
+        task_function(_count_followers, centres, parts), FOLLOWERS.ddl)
+    found = sorted(exchange(counted, parts).mapInArrow(_sum_followers, FOLLOWERS.ddl).collect())
+    counts = np.frombuffer(b"".join(row["counts"] for row in found)) if found else np.zeros(BEFORE * AFTER * TOPICS)
+    return counts.reshape(BEFORE, AFTER, TOPICS)
+
+
+def group_shares(scored: DataFrame) -> np.ndarray:
+    """The probability of each group of tokens in each topic by the bit predictors; unknown tokens fall evenly into all."""
+    shares = np.zeros(AFTER * TOPICS)
+    for slot, share in scored.where("own > 0").groupBy(F.col("token").bitwiseAND(AFTER * TOPICS - 1)).agg(
+            F.sum(F.pow(F.lit(10.0), "score"))).collect():
+        shares[slot] = share
+    shares = shares.reshape(AFTER, TOPICS)
+    shares = shares + np.maximum(1e-6, 1 - shares.sum(0)) / AFTER
+    return shares / shares.sum(0)
+
+
+def follower_factors(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How many times likelier the previous token makes a token, for the places of ``_in_text_order``.
+
+    The groups that followed a token are mixed with the ``shares`` they have anyway.  How much the
+    counts weigh is picked for all tokens seen about as often, each occurrence being predicted from
+    all others; where they don't help, the factor is 1.
+    """
+    seen = counts.sum(1, keepdims=True)
+    level = np.log2(seen + 1).astype(np.int64)
+    best, weight = np.full(level.max() + 1, -np.inf), np.zeros(level.max() + 1)
+    for prior in (1e15, *4.0 ** np.arange(13)):
+        others = (np.maximum(counts - 1, 0) / shares + prior) / (np.maximum(seen - 1, 0) + prior)
+        gain = np.bincount(level.ravel(), (counts * np.log(others)).sum(1).ravel(), len(best))
+        weight[gain > best] = prior
+        best = np.maximum(gain, best)
+    prior = weight[level]
+    return ((counts / shares + prior) / (seen + prior)).astype(np.float32).ravel()
 
 
 def _score_tokens(batches: Iterator[pa.RecordBatch], ready, mixer) -> Iterator[pa.RecordBatch]:
@@ -502,19 +604,15 @@ _TEXT_SUMS = ("n_tokens long, n_known long, base_score double, score double, tok
 def _score_texts(batches: Iterator[pa.RecordBatch], often, centres: np.ndarray, total: int, distinct: int) -> Iterator[pa.RecordBatch]:
     """Sums over the frequent tokens of each text, and a list of its other tokens.
 
-    A token's probability is what the text so far gives it, plus the model's times the
-    share left to the model.  Other tokens keep both numbers until they meet the model's.
+    A token's probability is what the text so far gives it, plus the model's after the
+    previous token times the share left to the model.  Other tokens keep both numbers until they meet the model's.
     """
-    known, counts, scores = often.value
+    known, counts, scores, factors = often.value
     base, chance = _base(counts, total, distinct), 10.0 ** scores
     for batch in batches:
         for row, data, offsets in text_chunks(batch, "text", CHUNK_BYTES):
             texts = len(offsets) - 1
-            words, owner = word_hashes(data, offsets)
-            words, owner = np.append(words, np.zeros(texts, np.uint64)), np.append(owner, np.arange(texts))
-            order = np.argsort(owner, kind="stable")
-            owner = owner[order]
-            words = in_topic(words[order], _topics_of(centres, data, offsets)[owner]).view(np.int64)
+            words, owner, pair = _in_text_order(data, offsets, centres)
             place = np.arange(len(words)) - np.searchsorted(owner, np.arange(texts))[owner]
             key = mix(words.view(np.uint64) + owner.astype(np.uint64) * BASE)
             order = np.argsort(key, kind="stable")
@@ -532,7 +630,8 @@ def _score_texts(batches: Iterator[pa.RecordBatch], often, centres: np.ndarray,
             at[order] = np.repeat(found, size)
             is_often = known[at] == words if len(known) else np.zeros(len(words), bool)
             model = np.where(is_often, chance[at] if len(known) else 0.0, 0.0)
-            score = np.log10(np.where(is_often, (1 - share) * model + recent, 1.0))
+            fresh = (1 - share) * factors[pair]
+            score = np.log10(np.where(is_often, fresh * model + recent, 1.0))
             rest = ~is_often
             bounds = pa.array(np.searchsorted(owner[rest], np.arange(texts + 1)).astype(np.int32))
             kept = batch.slice(row, texts)
@@ -543,7 +642,7 @@ def _score_texts(batches: Iterator[pa.RecordBatch], often, centres: np.ndarray,
                  pa.array(np.bincount(owner, np.where(is_often, base[at], 0.0) if len(known) else np.zeros(len(owner)), texts)),
                  pa.array(np.bincount(owner, score, texts) - math.log10(TOPICS)),
                  *(pa.ListArray.from_arrays(bounds, pa.array(x))
-                   for x in (words[rest], (1 - share[rest]).astype(np.float32), recent[rest].astype(np.float32)))],
+                   for x in (words[rest], fresh[rest].astype(np.float32), recent[rest].astype(np.float32)))],
                 names=[*(n for n in batch.schema.names if n != "text"), "n_tokens", "n_known", "base_score", "score",
                        "tokens", "fresh", "recent"])
 
@@ -591,6 +690,27 @@ def _sum_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
          *(pa.array(np.bincount(place, rows[n], len(text))) for n in ("base", "score"))], names=["row", "known", "base", "rest"])
 
 
+def score_vocabulary(texts: DataFrame, centres: np.ndarray) -> tuple[DataFrame, int, int]:
+    """Each token of ``texts`` by topic with its counts and score; how many tokens were learned, and how many distinct ones.
+
+    What the scores are made from is freed here.
+    """
+    spark, parts = texts.sparkSession, shuffle_partitions(texts.sparkSession)
+    counted = texts.mapInArrow(task_function(_count_tokens, centres), "token binary, topic int, count long")
+    in_topics = [F.sum(F.when(F.col("topic") == i, F.col("count")).otherwise(0)).alias(f"n{i}") for i in range(TOPICS)]
+    vocabulary = _kept_for_now(counted.groupBy("token").agg(F.bit_or(F.expr("shiftleft(1, topic)")).alias("topics"), *in_topics)
+                               .repartitionByRange(parts, F.expr("concat(token, X'20')")))
+    count = sum((F.col(f"n{i}") for i in range(1, TOPICS)), F.col("n0"))
+    total, distinct = (x or 0 for x in vocabulary.agg(F.sum(count), F.count_if(count > 0)).first())
+    tokens = with_beginnings(vocabulary)
+    vocabulary.unpersist()
+    table, mixer = fit_mixture(tokens, distinct)
+    shared = [spark.sparkContext.broadcast(x) for x in (Mixer.ready(table), mixer)]
+    scored = reliable(tokens.mapInArrow(task_function(_score_tokens, *shared), "token long, own long, count long, score double"))
+    tokens.unpersist()
+    return scored, total, distinct
+
+
 def score_texts(frame: DataFrame, text: str = "text", held_out: str = "held_out") -> DataFrame:
     """The log10 probability of each whole text under a model learned from the rows not ``held_out``.
 
@@ -607,20 +727,12 @@ def score_texts(frame: DataFrame, text: str = "text", held_out: str = "held_out"
     kept = [c for c in frame.columns if c.lower() not in added | {text.lower(), held_out.lower()}]
     rows = frame.select(*kept, F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"),
                         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    centres = fit_topics(rows.where(~F.col("held_out")).select("text"))
-    counted = rows.select("text", "held_out").mapInArrow(
-        task_function(_count_tokens, centres), "token binary, topic int, count long")
-    in_topics = [F.sum(F.when(F.col("topic") == i, F.col("count")).otherwise(0)).alias(f"n{i}") for i in range(TOPICS)]
-    vocabulary = reliable(counted.groupBy("token").agg(F.bit_or(F.expr("shiftleft(1, topic)")).alias("topics"), *in_topics)
-                          .repartitionByRange(parts, F.expr("concat(token, X'20')")))
-    count = sum((F.col(f"n{i}") for i in range(1, TOPICS)), F.col("n0"))
-    total, distinct = (x or 0 for x in vocabulary.agg(F.sum(count), F.count_if(count > 0)).first())
-    tokens = with_beginnings(vocabulary)
-    table, mixer = fit_mixture(tokens, distinct)
-    scored = reliable(tokens.mapInArrow(
-        task_function(_score_tokens, spark.sparkContext.broadcast(Mixer.ready(table)), spark.sparkContext.broadcast(mixer)), "token long, own long, count long, score double"))
+    learned = rows.where(~F.col("held_out")).select("text")
+    centres = fit_topics(learned)
+    scored, total, distinct = score_vocabulary(rows.select("text", "held_out"), centres)
     often = scored.where(F.col("own") * SENT_SHARE > total).toArrow().sort_by("token")
-    sent = spark.sparkContext.broadcast(tuple(often[n].to_numpy() for n in ("token", "count", "score")))
+    factors = follower_factors(count_followers(learned, centres), group_shares(scored))
+    sent = spark.sparkContext.broadcast((*(often[n].to_numpy() for n in ("token", "count", "score")), factors))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
     numbered = rows.select(*kept, "held_out", F.monotonically_increasing_id().alias("row"), F.octet_length("text").alias("n_bytes"), "text")

@@ -205,6 +205,28 @@ def test_scores_do_not_depend_on_how_many_tokens_are_sent(documents, monkeypatch
     assert scores() == pytest.approx(all_sent, rel=1e-5)
 
 
+def test_words_in_their_usual_order_are_likelier(spark):
+    # Made-up words, each always followed by the same one.
+    words = ["".join(random.Random(i).choices("abcdefgh", k=5)) for i in range(60)]
+    mixed = random.Random(1).sample(words, len(words))
+    texts = [" ".join(words[i % 60:] + words[:i % 60]) for i in range(200)]
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(1000, " ".join(words), True), (1001, " ".join(mixed), True)]
+    found = mixing_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    usual, other = (r.score for r in found.where("held_out").sort("doc_id").collect())
+    assert usual > other + 30
+
+
+def test_the_previous_word_leaves_probabilities_whole():
+    rng = np.random.default_rng(3)
+    shape = mixing_model.BEFORE, mixing_model.AFTER, mixing_model.TOPICS
+    shares = rng.dirichlet(np.ones(shape[1]), shape[2]).T
+    counts = rng.poisson(rng.exponential(2.0, shape)).astype(float)
+    factors = mixing_model.follower_factors(counts, shares).reshape(shape)
+    assert (factors * shares).sum(1) == pytest.approx(1, rel=1e-4)
+    assert factors.std() > 0.1
+    assert mixing_model.follower_factors(np.zeros(shape), shares) == pytest.approx(1)
+
+
 def test_nothing_is_known_when_nothing_was_learned(documents):
     found = mixing_model.score_texts(documents.withColumn("held_out", F.lit(True))).collect()
     assert found and {(r.n_known, r.train_tokens) for r in found} == {(0, 0)}
